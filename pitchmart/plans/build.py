@@ -18,7 +18,7 @@ from pitchmart.operators.catalog import Warehouse
 from pitchmart.operators.checks import check_completeness, check_not_null, check_unique, union_all
 from pitchmart.plans import seeds as seedmod
 from pitchmart.plans import warehouse as wm
-from pitchmart.plans.raw import RawTables
+from pitchmart.plans.raw import RAW_TABLES_CTE, RawTables
 from pitchmart.sources.tables import read_source
 
 # Time stamped on every audit column of a first build.
@@ -254,3 +254,181 @@ def dim_pitching_types(spark: SparkSession, root: str) -> DataFrame:
 def dim_runners(spark: SparkSession, root: str) -> DataFrame:
     """Static base-runner dimension, written as table ``dim_runners``."""
     return _seed_table(spark, "dim_runners")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the source tables).
+
+
+
+_INT = "TRY_CAST(trunc({}) AS INTEGER)"
+_AS_OF = "TIMESTAMP '2024-11-16 00:00:00'"
+_SEED_AT = "TIMESTAMP '2025-05-19 06:42:13.306725'"
+
+EVENTS_SQL_BODY = (
+    "SELECT g.owner, s.pitcher, s.throw, g.firstAttackTeam AS first_attack_team, "
+    "g.secondAttackTeam AS second_attack_team, "
+    "CASE WHEN s.topOrBottom = 'top' THEN g.secondAttackTeam WHEN s.topOrBottom = 'bottom' THEN g.firstAttackTeam "
+    "ELSE '' END AS team_for_pitcher, g.date, q.breakingBall AS breaking_ball, s.title, "
+    f"{_INT.format('s.inning')} AS inning, s.topOrBottom AS top_or_bottom, {_INT.format('q.strikes')} AS strikes, "
+    f"{_INT.format('q.balls')} AS balls, {_INT.format('s.outCounts')} AS out_counts, "
+    f"{_INT.format('s.runner')} AS runner, {_INT.format('s.firstAttackTeamScore')} AS first_attack_team_score, "
+    f"{_INT.format('s.secondAttackTeamScore')} AS second_attack_team_score, q.pitchResult AS pitch_result, "
+    f"{_INT.format('q.sequence')} AS sequence, s.batter, s.bat, "
+    "CASE WHEN s.topOrBottom = 'top' THEN g.firstAttackTeam WHEN s.topOrBottom = 'bottom' THEN g.secondAttackTeam "
+    f"ELSE '' END AS team_for_batter, {_INT.format('q.speed')} AS speed, "
+    f"{_INT.format('q.pitchXPosition')} AS pitch_x_position, {_INT.format('q.pitchYPosition')} AS pitch_y_position, "
+    "q.id, q.updatedAt AS updated_at "
+    "FROM raw_sequences q JOIN raw_situations s ON s.id = q.situationId JOIN raw_games g ON g.id = s.gameId"
+)
+
+_GAME_DAY = (
+    "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN TRY_CAST(concat("
+    "split_part(date, '-', 1), '-', lpad(split_part(date, '-', 2), 2, '0'), '-', "
+    "lpad(split_part(date, '-', 3), 2, '0')) AS DATE) END"
+)
+
+
+def _audit(flag: str, author: str, at: str = _AS_OF) -> str:
+    return f"'{flag}' AS is_missing, {at} AS created_at, '{author}' AS created_by, {at} AS updated_at, '{author}' AS updated_by"
+
+
+def _values(rows: list[tuple], names: list[str]) -> str:
+    def lit(v):
+        return str(v) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'"
+
+    body = ", ".join("(" + ", ".join(lit(v) for v in r) + ")" for r in rows)
+    return f"SELECT * FROM (VALUES {body}) AS t({', '.join(names)})"
+
+
+def _seed_sql(rows: list[tuple], names: list[str]) -> str:
+    return (
+        f"SELECT *, CASE WHEN {names[0]} = 0 THEN 'YES' ELSE 'NO' END AS is_missing, {_SEED_AT} AS created_at, "
+        f"'dbt/seeds' AS created_by, {_SEED_AT} AS updated_at, 'dbt/seeds' AS updated_by "
+        f"FROM ({_values(rows, names)})"
+    )
+
+
+SEED_SQL = {
+    "dim_inning": _seed_sql(
+        [(0, 0, "NODATA", "NODATA")]
+        + [(2 * n - 1 + i, n, ja, en) for n in seedmod.INNINGS for i, (ja, en) in enumerate(seedmod.HALVES)],
+        ["inning_key", "inning", "top_bottom", "top_bottom_english"],
+    ),
+    "dim_out_counts": _seed_sql([(0, -1)] + [(o + 1, o) for o in seedmod.OUT_COUNTS], ["out_count_key", "out_counts"]),
+    "dim_pitching_counts": _seed_sql(
+        [(0, -1, -1)] + [(4 * s + b + 1, s, b) for s in seedmod.STRIKES for b in seedmod.BALLS],
+        ["count_key", "strikes", "balls"],
+    ),
+    "dim_pitching_numbers": _seed_sql(
+        [(0, 0)] + [(n, n) for n in seedmod.PITCH_NUMBERS], ["pitching_number_key", "pitching_number"]
+    ),
+    "dim_pitching_results": _seed_sql(
+        [seedmod.PITCH_RESULT_SENTINEL] + [(k, ja, k, en) for k, (en, ja) in enumerate(seedmod.PITCH_RESULTS, 1)],
+        ["pitching_result_key", "pitching_result_name", "pitching_result_id", "result_english_name"],
+    ),
+    "dim_pitching_types": _seed_sql(
+        [seedmod.PITCH_TYPE_SENTINEL] + [(k, ja, k, en) for k, (en, ja) in enumerate(seedmod.PITCH_TYPES, 1)],
+        ["pitching_type_key", "pitching_type_name", "pitching_type_id", "pitching_type_english_name"],
+    ),
+    "dim_runners": _seed_sql(
+        [seedmod.RUNNER_SENTINEL] + [(c + 1, c, label) for c, label in enumerate(seedmod.RUNNER_STATES)],
+        ["runner_key", "runner_code", "runner_description"],
+    ),
+}
+
+DIM_PITCHER_BODY = (
+    "SELECT md5(concat_ws('||', owner, pitcher, throw, team_for_pitcher)) AS pitcher_key, owner, "
+    f"pitcher AS pitcher_name, throw, team_for_pitcher AS pitcher_team, {_audit('NO', 'dbt/model')} "
+    "FROM (SELECT DISTINCT owner, pitcher, throw, team_for_pitcher FROM events)"
+)
+DIM_BATTER_BODY = (
+    "SELECT md5(concat_ws('||', owner, batter, bat, team_for_batter)) AS batter_key, owner, "
+    f"batter AS batter_name, bat, team_for_batter AS batter_team, {_audit('NO', 'dbt/model')} "
+    "FROM (SELECT DISTINCT owner, batter, bat, team_for_batter FROM events)"
+)
+DIM_GAME_DAY_BODY = (
+    "SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS game_day_key, date, "
+    f"CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, {_audit('いいえ', 'dbt/model')} "
+    f"FROM (SELECT date, {_GAME_DAY} AS d FROM (SELECT DISTINCT date FROM events))"
+)
+DIM_OWNER_BODY = (
+    "SELECT md5(concat_ws('||', owner_id, email, username)) AS owner_key, owner_id, email, username, "
+    "t AS created_at_snapshot, 'dbt/snapshot' AS created_by, t AS updated_at_snapshot, 'dbt/snapshot' AS updated_by, "
+    "'NO' AS is_missing, t AS dbt_valid_from, lead(t) OVER (PARTITION BY owner_id ORDER BY t) AS dbt_valid_to "
+    "FROM (SELECT *, row_number() OVER w AS rn, lag(email) OVER w AS pe, lag(username) OVER w AS pu "
+    "FROM (SELECT DISTINCT owner AS owner_id, CASE WHEN email <> '' THEN sha256(email) ELSE '' END AS email, "
+    "username, CAST(strptime(batch_hour, '%Y%m%d_%H') AS TIMESTAMP) AS t FROM users "
+    "WHERE coalesce(email, '') <> '' OR coalesce(username, '') <> '') "
+    "WINDOW w AS (PARTITION BY owner_id ORDER BY t)) "
+    "WHERE rn = 1 OR pe IS DISTINCT FROM email OR pu IS DISTINCT FROM username"
+)
+FACT_BODY = (
+    "SELECT e.id AS pitching_id, p.pitcher_key, b.batter_key, o.owner_key, t.pitching_type_key, d.game_day_key, "
+    "i.inning_key, c.count_key, oc.out_count_key, r.runner_key, pr.pitching_result_key, n.pitching_number_key, "
+    f"e.speed, e.pitch_x_position, e.pitch_y_position, e.title, {_AS_OF} AS created_at, 'dbt/model' AS created_by "
+    "FROM events e "
+    "LEFT JOIN dim_pitcher p ON e.owner = p.owner AND e.pitcher = p.pitcher_name AND e.team_for_pitcher = p.pitcher_team "
+    "AND e.throw IS NOT DISTINCT FROM p.throw "
+    "LEFT JOIN dim_batter b ON e.owner = b.owner AND e.batter = b.batter_name AND e.bat = b.bat "
+    "AND e.team_for_batter = b.batter_team "
+    "LEFT JOIN (SELECT * FROM dim_owner WHERE dbt_valid_to IS NULL) o ON e.owner = o.owner_id "
+    "LEFT JOIN dim_pitching_types t ON e.breaking_ball = t.pitching_type_english_name "
+    "LEFT JOIN dim_game_day d ON e.date = d.date "
+    "LEFT JOIN dim_inning i ON e.inning = i.inning AND e.top_or_bottom = i.top_bottom_english "
+    "LEFT JOIN dim_pitching_counts c ON e.strikes = c.strikes AND e.balls = c.balls "
+    "LEFT JOIN dim_out_counts oc ON e.out_counts = oc.out_counts "
+    "LEFT JOIN dim_runners r ON e.runner = r.runner_code "
+    "LEFT JOIN dim_pitching_results pr ON e.pitch_result = pr.result_english_name "
+    "LEFT JOIN dim_pitching_numbers n ON e.sequence = n.pitching_number"
+)
+MART_BODY = (
+    "SELECT o.owner_id, o.email, f.title, d.date, d.year, d.month, b.batter_name, b.bat, b.batter_team, "
+    "p.pitcher_name, p.throw, p.pitcher_team, n.pitching_number, f.pitch_x_position, f.pitch_y_position, f.speed, "
+    "t.pitching_type_name, pr.result_english_name, pr.pitching_result_name, i.inning, i.top_bottom, oc.out_counts, "
+    "r.runner_code, r.runner_description FROM fact f "
+    "JOIN dim_batter b ON f.batter_key = b.batter_key JOIN dim_pitcher p ON f.pitcher_key = p.pitcher_key "
+    "JOIN dim_game_day d ON f.game_day_key = d.game_day_key "
+    "JOIN (SELECT owner_key, any_value(owner_id) AS owner_id, any_value(email) AS email FROM dim_owner "
+    "GROUP BY owner_key) o ON f.owner_key = o.owner_key "
+    "JOIN dim_inning i ON f.inning_key = i.inning_key JOIN dim_out_counts oc ON f.out_count_key = oc.out_count_key "
+    "JOIN dim_runners r ON f.runner_key = r.runner_key "
+    "JOIN dim_pitching_types t ON f.pitching_type_key = t.pitching_type_key "
+    "JOIN dim_pitching_results pr ON f.pitching_result_key = pr.pitching_result_key "
+    "JOIN dim_pitching_numbers n ON f.pitching_number_key = n.pitching_number_key"
+)
+
+_SEEDS_CTE = ", ".join(f"{name} AS ({sql})" for name, sql in SEED_SQL.items())
+WAREHOUSE_CTE = (
+    f"WITH {RAW_TABLES_CTE}, events AS ({EVENTS_SQL_BODY}), {_SEEDS_CTE}, dim_pitcher AS ({DIM_PITCHER_BODY}), "
+    f"dim_batter AS ({DIM_BATTER_BODY}), dim_game_day AS ({DIM_GAME_DAY_BODY}), dim_owner AS ({DIM_OWNER_BODY}), "
+    f"fact AS ({FACT_BODY}), mart AS ({MART_BODY}) "
+)
+
+RAW_PITCHING_EVENT_SQL = WAREHOUSE_CTE + "SELECT * FROM events"
+DIM_PITCHER_SQL = WAREHOUSE_CTE + "SELECT * FROM dim_pitcher"
+DIM_BATTER_SQL = WAREHOUSE_CTE + "SELECT * FROM dim_batter"
+DIM_GAME_DAY_SQL = WAREHOUSE_CTE + "SELECT * FROM dim_game_day"
+DIM_OWNER_SQL = WAREHOUSE_CTE + "SELECT * FROM dim_owner"
+FACT_PITCHING_SQL = WAREHOUSE_CTE + "SELECT * FROM fact"
+MART_PITCHING_SQL = WAREHOUSE_CTE + "SELECT * FROM mart"
+CHECK_COMPLETENESS_SQL = WAREHOUSE_CTE + (
+    "SELECT e.n AS event_rows, m.n AS mart_rows, CASE WHEN e.n = 0 THEN NULL ELSE m.n / e.n END AS ratio, "
+    "(e.n = 0 OR m.n / e.n >= 0.8) AS passed FROM (SELECT count(*) AS n FROM events) e, "
+    "(SELECT count(*) AS n FROM mart) m"
+)
+CHECK_UNIQUE_KEYS_SQL = WAREHOUSE_CTE + " UNION ALL ".join(
+    f"SELECT '{t}.{c}' AS check_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences FROM "
+    f"{'fact' if t == 'fact_pitching' else t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for t, c in UNIQUE_CHECKS
+)
+CHECK_NOT_NULL_KEYS_SQL = WAREHOUSE_CTE + " UNION ALL ".join(
+    f"SELECT '{t}.{c}' AS check_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM "
+    f"{'fact' if t == 'fact_pitching' else t}"
+    for t, c in UNIQUE_CHECKS
+)
+FACT_NULL_KEY_COUNTS_SQL = WAREHOUSE_CTE + " UNION ALL ".join(
+    f"SELECT '{k}' AS key_name, count(*) FILTER (WHERE {k} IS NULL) AS null_rows, "
+    f"CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE {k} IS NULL) / count(*) END AS share FROM fact"
+    for k in wm.FACT_KEYS
+)

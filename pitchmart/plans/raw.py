@@ -99,3 +99,51 @@ def raw_games_load(spark: SparkSession, root: str) -> DataFrame:
 def raw_users_load(spark: SparkSession, root: str) -> DataFrame:
     """Raw users table: the last full extract, e-mail masked."""
     return load_replayed(spark, root, "users", "raw_users_load")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the source tables).  Each raw
+# table keeps, per id, the newest row of the last batch holding it; ties go to
+# the greater remaining columns, the rule :func:`newest_per_key` applies.
+
+
+def _newest_sql(table: str, columns: list[str], tie: list[str]) -> str:
+    order = ", ".join(
+        ["batch_hour DESC", "TRY_CAST(updatedAt AS TIMESTAMPTZ) DESC NULLS LAST"]
+        + [f'"{c}" DESC NULLS LAST' for c in tie]
+    )
+    cols = ", ".join(f'"{c}"' for c in columns)
+    return (
+        f"SELECT {cols} FROM (SELECT {cols}, row_number() OVER (PARTITION BY id ORDER BY {order}) AS rn "
+        f"FROM {table}) WHERE rn = 1"
+    )
+
+
+GAMES_COLUMNS = ["id", "owner", "date", "firstAttackTeam", "secondAttackTeam", "createdAt", "updatedAt"]
+SITUATIONS_COLUMNS = [
+    "id", "gameId", "owner", "title", "inning", "topOrBottom", "outCounts", "runner", "firstAttackTeamScore",
+    "secondAttackTeamScore", "pitcher", "throw", "batter", "bat", "createdAt", "updatedAt",
+]
+SEQUENCES_COLUMNS = [
+    "id", "situationId", "owner", "sequence", "strikes", "balls", "breakingBall", "pitchResult", "speed",
+    "pitchXPosition", "pitchYPosition", "createdAt", "updatedAt",
+]
+
+
+def _tie(columns: list[str]) -> list[str]:
+    return [c for c in columns if c not in ("id", "updatedAt")]
+
+
+RAW_GAMES_SQL = _newest_sql("games", GAMES_COLUMNS, _tie(GAMES_COLUMNS))
+RAW_SITUATIONS_SQL = _newest_sql("situations", SITUATIONS_COLUMNS, _tie(SITUATIONS_COLUMNS))
+RAW_SEQUENCES_SQL = _newest_sql("sequences", SEQUENCES_COLUMNS, _tie(SEQUENCES_COLUMNS))
+RAW_USERS_SQL = (
+    "SELECT owner, CASE WHEN email <> '' THEN sha256(email) ELSE '' END AS email, username, createdAt, updatedAt "
+    "FROM users WHERE batch_hour = (SELECT max(batch_hour) FROM users)"
+)
+
+# Common table expressions naming the raw tables, for the SQL of later layers.
+RAW_TABLES_CTE = (
+    f"raw_games AS ({RAW_GAMES_SQL}), raw_situations AS ({RAW_SITUATIONS_SQL}), "
+    f"raw_sequences AS ({RAW_SEQUENCES_SQL})"
+)
