@@ -271,3 +271,101 @@ def mart_owner_pitch_totals(spark: SparkSession, root: str) -> DataFrame:
     return m.groupBy("owner_id", "year", "month").agg(F.count(F.lit(1)).alias("pitches")).withColumn(
         "share", ratio("pitches", total)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the source tables).
+
+_LINKED = (
+    B.WAREHOUSE_CTE[:-1]
+    + ", linked AS (SELECT e.*, q.situationId AS situation_id, s.gameId AS game_id FROM events e "
+    "JOIN raw_sequences q ON q.id = e.id JOIN raw_situations s ON s.id = q.situationId), "
+    "pa AS (SELECT situation_id, any_value(game_id) AS game_id, any_value(owner) AS owner, "
+    "any_value(pitcher) AS pitcher, any_value(throw) AS throw, any_value(team_for_pitcher) AS team_for_pitcher, "
+    "any_value(batter) AS batter, any_value(bat) AS bat, any_value(team_for_batter) AS team_for_batter, "
+    "any_value(date) AS date, any_value(inning) AS inning, count(*) AS pitches, max(speed) AS max_speed, "
+    "arg_max_null(sequence, (sequence IS NOT NULL, sequence, id)) AS final_sequence, "
+    "arg_max_null(pitch_result, (sequence IS NOT NULL, sequence, id)) AS final_result FROM linked GROUP BY situation_id) "
+)
+_HITS = "('hit', 'double', 'triple', 'homeRun')"
+_WALKS = "('walk', 'intentionalWalk', 'deadBall')"
+_KS = "('strikeOut', 'swingingStrikeOut', 'calledStrikeOut', 'swingAway')"
+
+PLATE_APPEARANCE_OUTCOMES_SQL = _LINKED + (
+    "SELECT situation_id, game_id, pitches, final_sequence, final_result FROM pa"
+)
+BATTER_SUMMARY_SQL = _LINKED + (
+    f"SELECT owner, batter, bat, team_for_batter, count(*) AS plate_appearances, "
+    f"count(*) FILTER (WHERE final_result IN {_HITS}) AS hits, count(*) FILTER (WHERE final_result IN {_WALKS}) AS walks, "
+    f"count(*) FILTER (WHERE final_result IN {_KS}) AS strikeouts FROM pa GROUP BY ALL"
+)
+MATCHUP_SUMMARY_SQL = _LINKED + (
+    f"SELECT owner, pitcher, batter, CAST(sum(pitches) AS BIGINT) AS pitches, count(*) AS plate_appearances, "
+    f"count(*) FILTER (WHERE final_result IN {_HITS}) AS hits, "
+    f"count(*) FILTER (WHERE final_result IN {_KS}) AS strikeouts FROM pa GROUP BY ALL"
+)
+PITCHER_GAME_WORKLOAD_SQL = _LINKED + (
+    "SELECT game_id, pitcher, throw, team_for_pitcher, CAST(sum(pitches) AS BIGINT) AS pitches, "
+    "count(*) AS plate_appearances, max(max_speed) AS max_speed, min(inning) AS first_inning, "
+    "max(inning) AS last_inning FROM pa GROUP BY ALL"
+)
+PITCHER_STRIKEOUT_RANK_SQL = _LINKED + (
+    f"SELECT *, CAST(rank() OVER (PARTITION BY owner ORDER BY strikeouts DESC) AS INTEGER) AS rank FROM ("
+    f"SELECT owner, pitcher, throw, team_for_pitcher, count(*) FILTER (WHERE final_result IN {_KS}) AS strikeouts "
+    "FROM pa GROUP BY ALL)"
+)
+PITCH_TYPE_TRANSITIONS_SQL = _LINKED + (
+    "SELECT owner, from_type, to_type, count(*) AS transitions FROM (SELECT owner, "
+    "lag(breaking_ball) OVER w AS from_type, breaking_ball AS to_type, row_number() OVER w AS n FROM linked "
+    "WINDOW w AS (PARTITION BY situation_id ORDER BY sequence ASC NULLS FIRST, id)) WHERE n > 1 GROUP BY ALL"
+)
+GAME_FINAL_SCORES_SQL = B.WAREHOUSE_CTE + (
+    "SELECT g.id AS game_id, g.firstAttackTeam AS first_attack_team, g.secondAttackTeam AS second_attack_team, "
+    "TRY_CAST(trunc(max(s.firstAttackTeamScore)) AS INTEGER) AS first_score, "
+    "TRY_CAST(trunc(max(s.secondAttackTeamScore)) AS INTEGER) AS second_score, count(*) AS plate_appearances "
+    "FROM raw_games g JOIN raw_situations s ON s.gameId = g.id GROUP BY ALL"
+)
+OWNER_MONTHLY_USAGE_SQL = _LINKED + (
+    "SELECT owner, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, "
+    "count(DISTINCT game_id) AS games, count(*) AS plate_appearances, CAST(sum(pitches) AS BIGINT) AS pitches "
+    f"FROM (SELECT *, {B._GAME_DAY} AS d FROM pa) GROUP BY ALL"
+)
+VELOCITY_BY_PITCH_TYPE_SQL = B.WAREHOUSE_CTE + (
+    "SELECT owner, pitcher, throw, team_for_pitcher, breaking_ball, count(*) AS pitches, count(speed) AS measured, "
+    "avg(speed) AS avg_speed, max(speed) AS max_speed FROM events GROUP BY ALL"
+)
+RESULTS_BY_COUNT_SQL = B.WAREHOUSE_CTE + (
+    "SELECT strikes, balls, pitch_result, n AS pitches, n / sum(n) OVER (PARTITION BY strikes, balls) AS share "
+    "FROM (SELECT strikes, balls, pitch_result, count(*) AS n FROM events GROUP BY ALL)"
+)
+BASE_OUT_STATE_SUMMARY_SQL = B.WAREHOUSE_CTE + (
+    "SELECT out_counts, runner, count(*) AS pitches, count(speed) AS measured, avg(speed) AS avg_speed "
+    "FROM events GROUP BY ALL"
+)
+TOP_FASTEST_PITCHES_SQL = B.WAREHOUSE_CTE + (
+    "SELECT owner, CAST(rank AS INTEGER) AS rank, id, pitcher, breaking_ball, speed FROM (SELECT *, "
+    "row_number() OVER (PARTITION BY owner ORDER BY speed DESC, id) AS rank FROM events "
+    "WHERE speed IS NOT NULL AND owner IS NOT NULL) WHERE rank <= 10"
+)
+ROLLING_VELOCITY_7D_SQL = B.WAREHOUSE_CTE + (
+    "SELECT owner, pitcher, throw, team_for_pitcher, day, day_pitches, "
+    "sum(s) OVER w / nullif(sum(c) OVER w, 0) AS avg_speed_7d FROM ("
+    f"SELECT owner, pitcher, throw, team_for_pitcher, {B._GAME_DAY} AS day, count(*) AS day_pitches, "
+    "sum(speed) AS s, count(speed) AS c FROM events GROUP BY ALL HAVING day IS NOT NULL) "
+    "WINDOW w AS (PARTITION BY owner, pitcher, throw, team_for_pitcher ORDER BY day "
+    "RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"
+)
+PITCH_MIX_BY_PITCHER_SQL = B.WAREHOUSE_CTE + (
+    "SELECT *, pitches / sum(pitches) OVER (PARTITION BY owner_id, pitcher_name, throw, pitcher_team) AS share "
+    "FROM (SELECT owner_id, pitcher_name, throw, pitcher_team, pitching_type_name, count(*) AS pitches "
+    "FROM mart GROUP BY ALL)"
+)
+ZONE_HEATMAP_SQL = B.WAREHOUSE_CTE + (
+    "SELECT owner_id, pitcher_name, throw, pitcher_team, pitching_type_name, "
+    "CAST(floor(pitch_x_position / 20) AS INTEGER) AS x_bin, CAST(floor(pitch_y_position / 20) AS INTEGER) AS y_bin, "
+    "count(*) AS pitches FROM mart WHERE pitch_x_position IS NOT NULL AND pitch_y_position IS NOT NULL GROUP BY ALL"
+)
+MART_OWNER_PITCH_TOTALS_SQL = B.WAREHOUSE_CTE + (
+    "SELECT owner_id, year, month, count(*) AS pitches, count(*) / (SELECT count(*) FROM mart) AS share "
+    "FROM mart GROUP BY ALL"
+)

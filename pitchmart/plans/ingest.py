@@ -122,3 +122,24 @@ def export_hourly_json(spark: SparkSession, root: str) -> DataFrame:
         )
     return union_all(frames)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the source tables).
+
+MASK_EMAIL_SQL = (
+    "SELECT owner, CASE WHEN email <> '' THEN sha256(email) ELSE '' END AS email, username, createdAt, updatedAt, "
+    "batch_hour FROM users"
+)
+EXTRACT_INCREMENTAL_SQL = "SELECT * FROM sequences WHERE updatedAt >= '2024-07-01T11:00:00.000Z'"
+SKIP_EMPTY_BATCHES_SQL = (
+    "WITH hours AS (SELECT strftime(TIMESTAMP '2024-07-01 00:00:00' + i * INTERVAL 1 HOUR, '%Y%m%d_%H') AS batch_hour "
+    "FROM range(168) r(i)) " + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, h.batch_hour, count(x.batch_hour) AS rows, count(x.batch_hour) = 0 AS skipped "
+        f"FROM hours h LEFT JOIN {t} x ON x.batch_hour = h.batch_hour GROUP BY h.batch_hour"
+        for t in SOURCES
+    )
+)
+EXPORT_HOURLY_JSON_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, batch_hour, count(*) AS rows FROM {t} GROUP BY batch_hour" for t in SOURCES
+)

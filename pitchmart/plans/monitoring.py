@@ -167,3 +167,48 @@ def owner_email_history(spark: SparkSession, root: str) -> DataFrame:
         )
         .where("versions > 1")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the source tables).
+
+_T = "TRY_CAST(updatedAt AS TIMESTAMPTZ)"
+_START = "strptime(batch_hour || '+0000', '%Y%m%d_%H%z')"
+_LATE = f"({_T} IS NULL OR {_T} < {_START} - INTERVAL 1 HOUR)"
+
+LANDING_VOLUME_BY_HOUR_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, batch_hour, count(*) AS rows, count(DISTINCT {ID_COLUMN[t]}) AS distinct_ids, "
+    f"count(*) FILTER (WHERE {_LATE}) AS late_rows FROM {t} GROUP BY batch_hour"
+    for t in SOURCES
+)
+MISSED_BY_LOOKBACK_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{t}' AS table_name, id, updatedAt, batch_hour, "
+    f"CAST(floor((epoch({_START}) - epoch({_T})) / 3600) AS BIGINT) AS lag_hours FROM {t} WHERE {_LATE}"
+    for t in KEYED_SOURCES
+)
+DUPLICATE_LANDINGS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, batch_hour, {ID_COLUMN[t]} AS id, count(*) AS rows, "
+    f"count(DISTINCT to_json(t)) AS distinct_rows FROM {t} AS t GROUP BY batch_hour, {ID_COLUMN[t]} "
+    "HAVING count(*) > 1"
+    for t in SOURCES
+)
+ORPHAN_REPORT_SQL = B.WAREHOUSE_CTE + (
+    "SELECT 'situations' AS table_name, id, gameId AS parent_id FROM raw_situations s "
+    "WHERE NOT EXISTS (SELECT 1 FROM raw_games g WHERE g.id = s.gameId) UNION ALL "
+    "SELECT 'sequences', id, situationId FROM raw_sequences q "
+    "WHERE NOT EXISTS (SELECT 1 FROM raw_situations s WHERE s.id = q.situationId)"
+)
+STALE_OVERWRITES_SQL = B.WAREHOUSE_CTE + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, k.id, CAST({_T} AS TIMESTAMP) AS kept_at, CAST(n.newest AS TIMESTAMP) AS newest_at "
+    f"FROM raw_{t} k JOIN (SELECT id, max({_T}) AS newest FROM {t} GROUP BY id) n ON n.id = k.id "
+    f"WHERE {_T} < n.newest"
+    for t in KEYED_SOURCES
+)
+OWNER_EMAIL_HISTORY_SQL = B.WAREHOUSE_CTE + (
+    "SELECT owner_id, count(*) AS versions, min(dbt_valid_from) AS first_valid_from, "
+    "max(dbt_valid_from) AS last_valid_from, count(DISTINCT email) AS distinct_emails, "
+    "coalesce(bool_or(dbt_valid_to IS NULL AND EXISTS (SELECT 1 FROM dim_owner c WHERE c.owner_id = o.owner_id "
+    "AND c.dbt_valid_to IS NOT NULL AND c.email IS NOT DISTINCT FROM o.email "
+    "AND c.username IS NOT DISTINCT FROM o.username)), false) AS reverted "
+    "FROM dim_owner o GROUP BY owner_id HAVING count(*) > 1"
+)
