@@ -45,7 +45,7 @@ def newest_per_key(
     if batch is not None:
         order.append(F.col(batch).desc_nulls_last())
     order.append(iso_instant(updated).desc_nulls_last())
-    order.extend(_tie_break(df, exclude=keys + ([batch] if batch else []) + [updated]))
+    order.extend(_tie_break(df, exclude=keys + ([batch] if batch else [])))
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop("_version_rank")
 
@@ -117,11 +117,14 @@ def scd2_apply(
     (surrogate key and audit columns).
     """
     cols = history.columns
-    packed = F.max(F.struct(*[F.col(c) for c in check_cols])).alias("_v")
+    # One row per key and run; should a run hold different rows for a key,
+    # the greatest values win, so reruns agree.
+    per_run = Window.partitionBy(key, at).orderBy(*[F.col(c).desc_nulls_last() for c in check_cols])
     runs = (
-        snapshots.groupBy(key, at)
-        .agg(packed)
-        .select(key, at, *[F.col(f"_v.{c}").alias(c) for c in check_cols])
+        snapshots.select(key, at, *check_cols)
+        .withColumn("_pick", F.row_number().over(per_run))
+        .where("_pick = 1")
+        .drop("_pick")
     )
     open_rows = history.where(F.col(valid_to).isNull())
     closed_rows = history.where(F.col(valid_to).isNotNull())

@@ -357,9 +357,11 @@ DIM_OWNER_BODY = (
     "t AS created_at_snapshot, 'dbt/snapshot' AS created_by, t AS updated_at_snapshot, 'dbt/snapshot' AS updated_by, "
     "'NO' AS is_missing, t AS dbt_valid_from, lead(t) OVER (PARTITION BY owner_id ORDER BY t) AS dbt_valid_to "
     "FROM (SELECT *, row_number() OVER w AS rn, lag(email) OVER w AS pe, lag(username) OVER w AS pu "
-    "FROM (SELECT DISTINCT owner AS owner_id, CASE WHEN email <> '' THEN sha256(email) ELSE '' END AS email, "
+    "FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY owner_id, t ORDER BY email DESC NULLS LAST, "
+    "username DESC NULLS LAST) AS pick FROM (SELECT owner AS owner_id, "
+    "CASE WHEN email <> '' THEN sha256(email) ELSE '' END AS email, "
     "username, CAST(strptime(batch_hour, '%Y%m%d_%H') AS TIMESTAMP) AS t FROM users "
-    "WHERE coalesce(email, '') <> '' OR coalesce(username, '') <> '') "
+    "WHERE coalesce(email, '') <> '' OR coalesce(username, '') <> '')) WHERE pick = 1) "
     "WINDOW w AS (PARTITION BY owner_id ORDER BY t)) "
     "WHERE rn = 1 OR pe IS DISTINCT FROM email OR pu IS DISTINCT FROM username"
 )

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from pitchmart.functions import hour_start, iso_instant
 from pitchmart.operators.checks import union_all
@@ -101,7 +102,7 @@ def stale_overwrites(spark: SparkSession, root: str) -> DataFrame:
     return union_all(frames)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """NFKC, trimmed, inner white-space runs collapsed to one space, case-folded."""
 

@@ -131,7 +131,7 @@ SEQUENCES_COLUMNS = [
 
 
 def _tie(columns: list[str]) -> list[str]:
-    return [c for c in columns if c not in ("id", "updatedAt")]
+    return [c for c in columns if c != "id"]
 
 
 RAW_GAMES_SQL = _newest_sql("games", GAMES_COLUMNS, _tie(GAMES_COLUMNS))
