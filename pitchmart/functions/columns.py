@@ -102,7 +102,7 @@ def utc(ts: datetime) -> datetime:
 
 
 def parse_hour_label(label: str) -> datetime:
-    """Driver-side twin of :func:`hour_start` for run parameters."""
+    """Python twin of :func:`hour_start` for run parameters."""
     return datetime.strptime(label, "%Y%m%d_%H").replace(tzinfo=timezone.utc)
 
 

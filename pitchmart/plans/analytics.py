@@ -274,7 +274,8 @@ def mart_owner_pitch_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the source tables).
+# The same results stated as DuckDB SQL, over views named after the source tables;
+# the tests compare each query with its statement.
 
 _LINKED = (
     B.WAREHOUSE_CTE[:-1]

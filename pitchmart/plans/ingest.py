@@ -125,7 +125,8 @@ def export_hourly_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the source tables).
+# The same results stated as DuckDB SQL, over views named after the source tables;
+# the tests compare each query with its statement.
 
 MASK_EMAIL_SQL = (
     "SELECT owner, CASE WHEN email <> '' THEN sha256(email) ELSE '' END AS email, username, createdAt, updatedAt, "

@@ -171,7 +171,8 @@ def owner_email_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the source tables).
+# The same results stated as DuckDB SQL, over views named after the source tables;
+# the tests compare each query with its statement.
 
 _T = "TRY_CAST(updatedAt AS TIMESTAMPTZ)"
 _START = "strptime(batch_hour || '+0000', '%Y%m%d_%H%z')"

@@ -102,7 +102,7 @@ def raw_users_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the source tables).  Each raw
+# The same results stated as DuckDB SQL, over views named after the source tables.  Each raw
 # table keeps, per id, the newest row of the last batch holding it; ties go to
 # the greater remaining columns, the rule :func:`newest_per_key` applies.
 

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables."""
+"""Each query against its DuckDB SQL statement, run over the same tables."""
 
 import collections
 import datetime
@@ -88,7 +88,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, tables, name):
+def test_query_matches_its_sql(spark, tables, name):
     root, con = tables
     query, sql = CASES[name]
     got = _bag(query(spark, root).collect())
