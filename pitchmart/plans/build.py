@@ -65,20 +65,26 @@ def _keep(wh: Warehouse | None, df: DataFrame, name: str) -> DataFrame:
     return wh.rewrite(df, name, layer=STAGING) if wh is not None else df
 
 
+def _keep_seed(wh: Warehouse | None, df: DataFrame, name: str, store: bool) -> DataFrame:
+    return _keep(wh if store else None, df, name)
+
+
 def first_build(
     spark: SparkSession,
     raw: RawTables,
     users_landed: DataFrame,
     as_of: datetime = FIRST_BUILD_AS_OF,
     wh: Warehouse | None = None,
+    store_seeds: bool = True,
 ) -> Build:
     """Build seeds, dimensions, fact and mart from raw tables.
 
     With a warehouse every table is written (tagged ``layer=staging``) and the
     event relation and mart are published as views; without one the result
-    is a set of lazy DataFrames.
+    is a set of lazy DataFrames.  ``store_seeds=False`` keeps the constant
+    seed tables in memory even when the rest is written.
     """
-    seeds = {name: _keep(wh, build(spark), name) for name, build in seedmod.SEEDS.items()}
+    seeds = {name: _keep_seed(wh, build(spark), name, store_seeds) for name, build in seedmod.SEEDS.items()}
     owner = _keep(wh, wm.dim_owner(users_landed), "dim_owner")
     events = wm.raw_pitching_event(raw.games, raw.situations, raw.sequences)
     if wh is not None:
@@ -111,10 +117,10 @@ def lazy_build(spark: SparkSession, root: str) -> Build:
     return first_build(spark, raw, read_source(spark, root, "users"))
 
 
-def _stored_build(spark: SparkSession, root: str, label: str) -> tuple[Warehouse, Build]:
+def _stored_build(spark: SparkSession, root: str, label: str, store_seeds: bool = True) -> tuple[Warehouse, Build]:
     wh = Warehouse.fresh(spark, label)
     raw = RawTables.replayed(spark, root).store(wh)
-    return wh, first_build(spark, raw, read_source(spark, root, "users"), wh=wh)
+    return wh, first_build(spark, raw, read_source(spark, root, "users"), wh=wh, store_seeds=store_seeds)
 
 
 # ---------------------------------------------------------------------------
@@ -166,13 +172,13 @@ def dim_owner(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_pitching(spark: SparkSession, root: str) -> DataFrame:
     """First build of the fact, written with its dimensions."""
-    _, b = _stored_build(spark, root, "fact_pitching")
+    _, b = _stored_build(spark, root, "fact_pitching", store_seeds=False)
     return b.fact
 
 
 def mart_pitching(spark: SparkSession, root: str) -> DataFrame:
     """The denormalised mart over a first build, published as view ``mart_pitching``."""
-    _, b = _stored_build(spark, root, "mart_pitching")
+    _, b = _stored_build(spark, root, "mart_pitching", store_seeds=False)
     return b.mart
 
 
