@@ -17,6 +17,7 @@ from pitchmart.functions.columns import (
     timestamp_lit,
     to_int,
     utc,
+    utc_day_label,
 )
 
 __all__ = [
@@ -36,4 +37,5 @@ __all__ = [
     "timestamp_lit",
     "to_int",
     "utc",
+    "utc_day_label",
 ]

@@ -91,6 +91,11 @@ def hour_label(ts: str | Column) -> Column:
     return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), HOUR_LABEL_PATTERN)
 
 
+def utc_day_label(ts: str | Column) -> Column:
+    """UTC calendar day of a timestamp as ``yyyyMMdd``."""
+    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyyMMdd")
+
+
 def ratio(a: str | Column, b: str | Column) -> Column:
     """Fractional division that gives NULL instead of failing on a zero divisor."""
     return F.try_divide(_col(a).cast("double"), _col(b).cast("double"))

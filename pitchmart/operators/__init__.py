@@ -25,6 +25,7 @@ from pitchmart.operators.incremental import (
     newest_per_key,
     scd2_apply,
     upsert,
+    upsert_partitions,
 )
 
 __all__ = [
@@ -48,6 +49,7 @@ __all__ = [
     "skip_empty",
     "union_all",
     "upsert",
+    "upsert_partitions",
     "with_audit",
     "work_dir",
 ]

@@ -5,6 +5,11 @@ full replace) writes the next contents into a new version folder and then
 points the table at it with ``ALTER TABLE ... SET LOCATION``, so a reader
 never sees a half-written table and the table being read is never the one
 being overwritten.  Old version folders are left in place.
+
+Tables that take frequent small upserts are partitioned instead, and only
+the partitions a batch touches are replaced: the next contents of those
+partitions are staged first, then written with dynamic partition overwrite.
+Partition columns start with ``_`` and are hidden by :meth:`Warehouse.read`.
 """
 
 from __future__ import annotations
@@ -60,26 +65,58 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def read(self, name: str) -> DataFrame:
+    def read_all(self, name: str) -> DataFrame:
+        """The table with its hidden partition columns."""
         return self.spark.table(self.qualified(name))
 
+    def read(self, name: str) -> DataFrame:
+        df = self.read_all(name)
+        hidden = [c for c in df.columns if c.startswith("_")]
+        return df.drop(*hidden) if hidden else df
+
     def _new_version_path(self, name: str) -> str:
         stamp = f"v{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:6]}"
         return os.path.join(self.location, name, stamp)
 
-    def create(self, df: DataFrame, name: str, layer: str | None = None) -> DataFrame:
+    def create(
+        self, df: DataFrame, name: str, layer: str | None = None, partition_by: list[str] | None = None
+    ) -> DataFrame:
         """Create a table from ``df``; fails if it already exists."""
-        df.write.format("parquet").option("path", self._new_version_path(name)).saveAsTable(self.qualified(name))
+        writer = df.write.format("parquet").option("path", self._new_version_path(name))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self.qualified(name))
         if layer:
             self.tag(name, layer)
         return self.read(name)
 
+    def replace_partitions(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace exactly the partitions present in ``df`` (which may read the table).
+
+        ``df`` is staged to this warehouse's scratch area first, so the table is
+        never overwritten while it is being read.
+        """
+        staged = self.scratch_path(f"{name}_{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:6]}")
+        columns = self.read_all(name).columns
+        df.select(*columns).write.parquet(staged)
+        conf_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(conf_key)
+        self.spark.conf.set(conf_key, "dynamic")
+        try:
+            self.spark.read.parquet(staged).select(*columns).write.insertInto(self.qualified(name), overwrite=True)
+        finally:
+            self.spark.conf.set(conf_key, previous)
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self.read(name)
+
     def rewrite(self, df: DataFrame, name: str, layer: str | None = None) -> DataFrame:
         """Replace a table's contents with ``df`` (which may read the table)."""
         if not self.exists(name):
             return self.create(df, name, layer)
         path = self._new_version_path(name)
-        current = self.read(name)
+        current = self.read_all(name)
+        if any(c.startswith("_") for c in current.columns):
+            raise ValueError(f"{name} is partitioned; replace its partitions instead")
         df.select(*current.columns).write.mode("errorifexists").parquet(path)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(name))
@@ -91,7 +128,7 @@ class Warehouse:
         """Append rows; the first append creates the table."""
         if not self.exists(name):
             return self.create(df, name, layer)
-        current = self.read(name)
+        current = self.read_all(name)
         df.select(*current.columns).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)

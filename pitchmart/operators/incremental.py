@@ -63,6 +63,29 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = "id", updated: str =
     return kept.unionByName(incoming)
 
 
+def upsert_partitions(
+    target: DataFrame, batch: DataFrame, part: str, part_of: Callable[[DataFrame], Column],
+    key: str = "id", updated: str = "updatedAt",
+) -> DataFrame:
+    """The next contents of the partitions of ``target`` that a batch touches.
+
+    Same result as :func:`upsert`, restricted to the partitions that hold a
+    batch row afterwards or held a replaced one before; every other partition
+    is unchanged and need not be written.  ``part_of`` computes the partition
+    value of a row.  The touched partition values are few (one per day), so
+    they are broadcast to select the affected part of the table.
+    """
+    visible = T.StructType([f for f in target.schema.fields if f.name != part])
+    incoming = align_schema(newest_per_key(batch, key, updated), visible)
+    incoming = incoming.withColumn(part, part_of(incoming))
+    replaced = target.join(incoming.select(key), on=key, how="left_semi").select(part)
+    touched = incoming.select(part).unionByName(replaced).distinct()
+    cond = target[part].eqNullSafe(touched[part])
+    affected = target.join(F.broadcast(touched), cond, "left_semi")
+    kept = affected.join(incoming.select(key), on=key, how="left_anti")
+    return kept.unionByName(incoming.select(*target.columns))
+
+
 def new_keys(batch: DataFrame, target: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key is not stored in ``target``.
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchmart.functions import format_hour_label, parse_hour_label
+from pitchmart.functions import format_hour_label, iso_instant, parse_hour_label, utc_day_label
 from pitchmart.operators.catalog import Warehouse, raw_table_name
 from pitchmart.operators.checks import union_all
 from pitchmart.operators.cleanse import align_schema, drop_excluded, mask_email
-from pitchmart.operators.incremental import newest_per_key, upsert
+from pitchmart.operators.incremental import newest_per_key, upsert, upsert_partitions
 from pitchmart.plans import seeds as seedmod
 from pitchmart.plans import warehouse as wm
 from pitchmart.plans.build import STAGING
@@ -48,6 +48,26 @@ def write_mode(source_name: str) -> str:
     return "overwrite" if "user" in source_name.lower() else "upsert"
 
 
+# Hidden partition column of keyed raw tables: the UTC day an item was created.
+# It never changes between versions of an item, so an upsert only rewrites the
+# days its batch touches (mostly recent ones) instead of the whole table.
+CREATED_DAY = "_created_day"
+
+
+def created_day(df: DataFrame) -> Column:
+    if "createdAt" not in df.columns:
+        return F.lit(None).cast("string")
+    return utc_day_label(iso_instant("createdAt"))
+
+
+def apply_keyed_rows(wh: Warehouse, name: str, rows: DataFrame, key: str = "id") -> DataFrame:
+    """Create or upsert a day-partitioned raw table, rewriting only touched days."""
+    if not wh.exists(name):
+        first = newest_per_key(rows, key)
+        return wh.create(first.withColumn(CREATED_DAY, created_day(first)), name, layer=RAW, partition_by=[CREATED_DAY])
+    return wh.replace_partitions(upsert_partitions(wh.read_all(name), rows, CREATED_DAY, created_day, key), name)
+
+
 def load_raw(wh: Warehouse, source_name: str, batch: DataFrame, mode: str | None = None, key: str = "id") -> DataFrame | None:
     """Apply one validated landing batch to ``raw_<source_name>``.
 
@@ -59,13 +79,11 @@ def load_raw(wh: Warehouse, source_name: str, batch: DataFrame, mode: str | None
     mode = mode or write_mode(source_name)
     clean = mask_email(drop_excluded(without_batch(batch)))
     name = raw_table_name(source_name)
+    if mode != "overwrite":
+        return apply_keyed_rows(wh, name, clean, key)
     if not wh.exists(name):
-        rows = clean if mode == "overwrite" else newest_per_key(clean, key)
-        return wh.create(rows, name, layer=RAW)
-    target = wh.read(name)
-    if mode == "overwrite":
-        return wh.rewrite(align_schema(clean, target.schema), name)
-    return wh.rewrite(upsert(target, clean, key), name)
+        return wh.create(clean, name, layer=RAW)
+    return wh.rewrite(align_schema(clean, wh.read(name).schema), name)
 
 
 def load_landed_file(

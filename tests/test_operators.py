@@ -122,3 +122,23 @@ def test_completeness_threshold(spark, mart_rows, event_rows, passed):
     events = spark.range(event_rows)
     mart = spark.range(mart_rows)
     assert check_completeness(events, mart).first().passed is passed
+
+
+def test_partition_upsert_rewrites_only_touched_partitions(spark):
+    from pitchmart.operators import upsert_partitions
+
+    schema = "id string, v string, updatedAt string, _day string"
+    target = spark.createDataFrame(
+        [("1", "a", None, "d1"), ("2", "b", None, "d2"), ("3", "c", None, None), ("4", "d", None, "d4")], schema
+    )
+    batch = spark.createDataFrame([("2", "B", None, "d2"), ("5", "e", None, "d5"), ("3", "C", None, None)], schema).drop("_day")
+    day_of = {"2": "d2", "5": "d5", "3": None}
+    mapping = F.create_map(*[F.lit(x) for kv in day_of.items() for x in kv])
+
+    def part_of(df):
+        return F.element_at(mapping, F.col("id"))
+    touched = upsert_partitions(target, batch, "_day", part_of)
+    assert rows(touched, "id", "v", "_day") == [("2", "B", "d2"), ("3", "C", None), ("5", "e", "d5")]
+    untouched = target.join(touched.select("_day").distinct(), target["_day"].eqNullSafe(touched["_day"]), "left_anti")
+    whole = untouched.unionByName(touched).drop("_day")
+    assert rows(whole, "id", "v") == rows(upsert(target.drop("_day"), batch), "id", "v")
