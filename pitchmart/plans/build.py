@@ -80,8 +80,9 @@ def first_build(
     """Build seeds, dimensions, fact and mart from raw tables.
 
     With a warehouse every table is written (tagged ``layer=staging``) and the
-    event relation and mart are published as views; without one the result
-    is a set of lazy DataFrames.  ``store_seeds=False`` keeps the constant
+    event relation and mart are published as views, the mart over the stored
+    fact; without one the result is a set of lazy DataFrames and the mart is
+    planned at plate-appearance grain, without going through the fact.  ``store_seeds=False`` keeps the constant
     seed tables in memory even when the rest is written.
     """
     seeds = {name: _keep_seed(wh, build(spark), name, store_seeds) for name, build in seedmod.SEEDS.items()}
@@ -95,9 +96,10 @@ def first_build(
     game_day = _keep(wh, wm.dim_game_day(pitched, as_of), "dim_game_day")
     dims = wm.Dimensions.with_seeds(spark, pitcher, batter, game_day, owner, seeds)
     fact = _keep(wh, wm.fact_pitching(raw.games, raw.situations, raw.sequences, dims, as_of), "fact_pitching")
-    mart = wm.mart_pitching(fact, dims)
     if wh is not None:
-        mart = wh.publish_view(mart, "mart_pitching")
+        mart = wh.publish_view(wm.mart_pitching(fact, dims), "mart_pitching")
+    else:
+        mart = wm.mart_from_plate_appearances(raw.sequences, wm.plate_appearances(raw.games, raw.situations), dims)
     b = Build(seeds, owner, events, pitcher, batter, game_day, fact, mart)
     b.checks = run_checks(b)
     return b

@@ -405,3 +405,40 @@ def mart_pitching(fact: DataFrame, dims: Dimensions) -> DataFrame:
     x = x.join(F.broadcast(run), "runner_key").join(F.broadcast(t), "pitching_type_key")
     x = x.join(F.broadcast(r), "pitching_result_key").join(F.broadcast(n), "pitching_number_key")
     return x.select(*MART_COLUMNS)
+
+
+def mart_from_plate_appearances(
+    sequences: DataFrame, pas: DataFrame, dims: Dimensions
+) -> DataFrame:
+    """The first-build mart without materialising the fact first.
+
+    Every dimension the mart joins, except the four pitch-level code tables,
+    is keyed by a plate-appearance attribute, so those lookups and joins run
+    at plate-appearance grain and the pitch table is shuffled once, to meet
+    them.  Gives the same rows as :func:`mart_pitching` over the fact built
+    from the same tables and dimensions.
+    """
+    b = dims.batter.select("batter_key", "batter_name", "bat", "batter_team")
+    p = dims.pitcher.select("pitcher_key", "pitcher_name", "throw", "pitcher_team")
+    d = dims.game_day.select("game_day_key", "date", "year", "month")
+    o = distinct_owner_versions(dims.owner).select("owner_key", "owner_id", "email")
+    inn = dims.inning.select("inning_key", "inning", "top_bottom")
+    outs = dims.out_counts.select("out_count_key", "out_counts")
+    run = dims.runners.select("runner_key", "runner_code", "runner_description")
+    t = dims.types.select("pitching_type_key", "pitching_type_name")
+    r = dims.results.select("pitching_result_key", "result_english_name", "pitching_result_name")
+    n = dims.numbers.select("pitching_number_key", "pitching_number")
+
+    x = situation_keys(pas, dims)
+    x = x.join(b, "batter_key").join(p, "pitcher_key").join(d, "game_day_key").join(o, "owner_key")
+    x = x.join(F.broadcast(inn), "inning_key").join(F.broadcast(outs), "out_count_key")
+    x = x.join(F.broadcast(run), "runner_key").drop(
+        "pitcher_key", "batter_key", "owner_key", "game_day_key", "inning_key", "out_count_key", "runner_key"
+    )
+    pitches = pitch_keys(pitch_rows(sequences), dims).select(
+        "situation_id", "pitching_type_key", "pitching_result_key", "pitching_number_key", "speed",
+        "pitch_x_position", "pitch_y_position",
+    )
+    y = pitches.join(F.broadcast(t), "pitching_type_key").join(F.broadcast(r), "pitching_result_key")
+    y = y.join(F.broadcast(n), "pitching_number_key")
+    return y.join(x, "situation_id").select(*MART_COLUMNS)
