@@ -294,46 +294,98 @@ class Dimensions:
         )
 
 
-def situation_keys(pas: DataFrame, dims: Dimensions) -> DataFrame:
-    """Dimension keys that depend only on the plate appearance and its game.
-
-    Exact, case-sensitive lookups; a miss leaves the key NULL.  ``throw`` is
-    the one NULL-safe comparison; a NULL in any other compared column never
-    matches.
-    """
-    p = dims.pitcher.select(
+def lookup_pitcher(x: DataFrame, dim: DataFrame) -> DataFrame:
+    """``pitcher_key`` by owner, name, throwing hand and team; only ``throw`` is NULL-safe."""
+    p = dim.select(
         F.col("owner").alias("_p_owner"), F.col("pitcher_name").alias("_p_name"),
         F.col("throw").alias("_p_throw"), F.col("pitcher_team").alias("_p_team"), "pitcher_key",
     )
-    b = dims.batter.select(
+    cond = (x.owner == p._p_owner) & (x.pitcher == p._p_name) & (x.team_for_pitcher == p._p_team) & x.throw.eqNullSafe(
+        p._p_throw
+    )
+    return x.join(p, cond, "left").drop("_p_owner", "_p_name", "_p_throw", "_p_team")
+
+
+def lookup_batter(x: DataFrame, dim: DataFrame) -> DataFrame:
+    """``batter_key`` by owner, name, batting side and team; a NULL in any of them never matches."""
+    b = dim.select(
         F.col("owner").alias("_b_owner"), F.col("batter_name").alias("_b_name"),
         F.col("bat").alias("_b_bat"), F.col("batter_team").alias("_b_team"), "batter_key",
     )
-    o = current_version(dims.owner).select(F.col("owner_id").alias("_o_owner"), "owner_key")
-    d = dims.game_day.select(F.col("date").alias("_d_date"), "game_day_key")
-    inn = dims.inning.select(
-        F.col("inning").alias("_i_inning"), F.col("top_bottom_english").alias("_i_half"), "inning_key"
-    )
-    outs = dims.out_counts.select(F.col("out_counts").alias("_oc"), "out_count_key")
-    run = dims.runners.select(F.col("runner_code").alias("_rc"), "runner_key")
-
-    x = pas
-    x = x.join(
-        p,
-        (x.owner == p._p_owner) & (x.pitcher == p._p_name) & (x.team_for_pitcher == p._p_team)
-        & x.throw.eqNullSafe(p._p_throw),
-        "left",
-    )
-    x = x.join(
-        b,
-        (x.owner == b._b_owner) & (x.batter == b._b_name) & (x.bat == b._b_bat) & (x.team_for_batter == b._b_team),
-        "left",
+    cond = (x.owner == b._b_owner) & (x.batter == b._b_name) & (x.bat == b._b_bat) & (x.team_for_batter == b._b_team)
+    return x.join(b, cond, "left").drop("_b_owner", "_b_name", "_b_bat", "_b_team")
+
+
+def lookup_owner(x: DataFrame, history: DataFrame) -> DataFrame:
+    """``owner_key`` of the owner version open now (not an as-of lookup)."""
+    o = current_version(history).select(F.col("owner_id").alias("_o_owner"), "owner_key")
+    return x.join(o, x.owner == o._o_owner, "left").drop("_o_owner")
+
+
+def lookup_game_day(x: DataFrame, dim: DataFrame) -> DataFrame:
+    """``game_day_key`` by the raw date text."""
+    d = dim.select(F.col("date").alias("_d_date"), "game_day_key")
+    return x.join(d, x.date == d._d_date, "left").drop("_d_date")
+
+
+def lookup_inning(x: DataFrame, dim: DataFrame) -> DataFrame:
+    """``inning_key`` by inning and English half label (broadcast seed)."""
+    i = dim.select(F.col("inning").alias("_i_inning"), F.col("top_bottom_english").alias("_i_half"), "inning_key")
+    return x.join(F.broadcast(i), (x.inning == i._i_inning) & (x.top_or_bottom == i._i_half), "left").drop(
+        "_i_inning", "_i_half"
     )
-    x = x.join(o, x.owner == o._o_owner, "left")
-    x = x.join(d, x.date == d._d_date, "left")
-    x = x.join(F.broadcast(inn), (x.inning == inn._i_inning) & (x.top_or_bottom == inn._i_half), "left")
-    x = x.join(F.broadcast(outs), x.out_counts == outs._oc, "left")
-    x = x.join(F.broadcast(run), x.runner == run._rc, "left")
+
+
+def lookup_outs(x: DataFrame, dim: DataFrame) -> DataFrame:
+    """``out_count_key`` by outs (broadcast seed)."""
+    o = dim.select(F.col("out_counts").alias("_oc"), "out_count_key")
+    return x.join(F.broadcast(o), x.out_counts == o._oc, "left").drop("_oc")
+
+
+def lookup_runners(x: DataFrame, dim: DataFrame) -> DataFrame:
+    """``runner_key`` by base-state code; 8 matches the sentinel (broadcast seed)."""
+    r = dim.select(F.col("runner_code").alias("_rc"), "runner_key")
+    return x.join(F.broadcast(r), x.runner == r._rc, "left").drop("_rc")
+
+
+def lookup_pitch_type(x: DataFrame, dim: DataFrame) -> DataFrame:
+    """``pitching_type_key`` by the English pitch type code, case-sensitive (broadcast seed)."""
+    t = dim.select(F.col("pitching_type_english_name").alias("_t"), "pitching_type_key")
+    return x.join(F.broadcast(t), x.breaking_ball == t._t, "left").drop("_t")
+
+
+def lookup_count(x: DataFrame, dim: DataFrame) -> DataFrame:
+    """``count_key`` by strikes and balls (broadcast seed)."""
+    c = dim.select(F.col("strikes").alias("_cs"), F.col("balls").alias("_cb"), "count_key")
+    return x.join(F.broadcast(c), (x.strikes == c._cs) & (x.balls == c._cb), "left").drop("_cs", "_cb")
+
+
+def lookup_result(x: DataFrame, dim: DataFrame) -> DataFrame:
+    """``pitching_result_key`` by the result code, case-sensitive (broadcast seed)."""
+    r = dim.select(F.col("result_english_name").alias("_r"), "pitching_result_key")
+    return x.join(F.broadcast(r), x.pitch_result == r._r, "left").drop("_r")
+
+
+def lookup_pitch_number(x: DataFrame, dim: DataFrame) -> DataFrame:
+    """``pitching_number_key`` by the pitch number (broadcast seed)."""
+    n = dim.select(F.col("pitching_number").alias("_n"), "pitching_number_key")
+    return x.join(F.broadcast(n), x.sequence == n._n, "left").drop("_n")
+
+
+def situation_keys(pas: DataFrame, dims: Dimensions) -> DataFrame:
+    """Dimension keys that depend only on the plate appearance and its game.
+
+    Exact, case-sensitive lookups; a miss leaves the key NULL.  ``throw`` is
+    the one NULL-safe comparison; a NULL in any other compared column never
+    matches.
+    """
+    x = lookup_pitcher(pas, dims.pitcher)
+    x = lookup_batter(x, dims.batter)
+    x = lookup_owner(x, dims.owner)
+    x = lookup_game_day(x, dims.game_day)
+    x = lookup_inning(x, dims.inning)
+    x = lookup_outs(x, dims.out_counts)
+    x = lookup_runners(x, dims.runners)
     return x.select(
         "situation_id", "title", "pitcher_key", "batter_key", "owner_key", "game_day_key", "inning_key",
         "out_count_key", "runner_key",
@@ -342,16 +394,10 @@ def situation_keys(pas: DataFrame, dims: Dimensions) -> DataFrame:
 
 def pitch_keys(pitches: DataFrame, dims: Dimensions) -> DataFrame:
     """Add the keys of the four pitch-level code dimensions (all broadcast)."""
-    t = dims.types.select(F.col("pitching_type_english_name").alias("_t"), "pitching_type_key")
-    c = dims.counts.select(F.col("strikes").alias("_cs"), F.col("balls").alias("_cb"), "count_key")
-    r = dims.results.select(F.col("result_english_name").alias("_r"), "pitching_result_key")
-    n = dims.numbers.select(F.col("pitching_number").alias("_n"), "pitching_number_key")
-    x = pitches
-    x = x.join(F.broadcast(t), x.breaking_ball == t._t, "left")
-    x = x.join(F.broadcast(c), (x.strikes == c._cs) & (x.balls == c._cb), "left")
-    x = x.join(F.broadcast(r), x.pitch_result == r._r, "left")
-    x = x.join(F.broadcast(n), x.sequence == n._n, "left")
-    return x
+    x = lookup_pitch_type(pitches, dims.types)
+    x = lookup_count(x, dims.counts)
+    x = lookup_result(x, dims.results)
+    return lookup_pitch_number(x, dims.numbers)
 
 
 def fact_rows(pitches: DataFrame, pas: DataFrame, dims: Dimensions, as_of: datetime) -> DataFrame:
