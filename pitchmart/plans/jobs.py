@@ -142,7 +142,7 @@ def raw_backfill(spark: SparkSession, root: str, hour: str = "20240701_00") -> D
 @dataclass
 class RefreshReport:
     hour: str
-    loaded: dict[str, int]
+    loaded: list[str]
     skipped: list[str]
 
 
@@ -185,7 +185,7 @@ def refresh(spark: SparkSession, root: str, as_of: datetime, landing: str, wh: W
     ``updatedAt``.  An empty extract skips only its own table.
     """
     hour = format_hour_label(as_of)
-    loaded, skipped = {}, []
+    loaded, skipped = [], []
     users_batch = None
     for name in SOURCES:
         landed = batches_through(read_source(spark, root, name), hour)
@@ -200,7 +200,7 @@ def refresh(spark: SparkSession, root: str, as_of: datetime, landing: str, wh: W
         export_json(stamped, landing, name)
         batch = read_json_batch(spark, f"{landing}/{name}/{BATCH_COLUMN}={hour}", schema=item_schema(stamped), multi_line=False)
         load_raw(wh, name, batch)
-        loaded[name] = 1
+        loaded.append(name)
         if name == "users":
             users_batch = stamped
     extend_warehouse(spark, wh, as_of, users_batch)
@@ -217,8 +217,7 @@ def hourly_refresh(spark: SparkSession, root: str, start: str = "20240701_00", h
     landing = wh.scratch_path("landing")
     backfill(spark, root, start, landing, wh)
     t0 = parse_hour_label(start)
-    users0 = batches_through(read_source(spark, root, "users"), start)
-    users0 = users0.where(F.col(BATCH_COLUMN) == users0.agg(F.max(BATCH_COLUMN)).scalar()).withColumn(BATCH_COLUMN, F.lit(start))
+    users0 = full_extract(read_source(spark, root, "users"), "users", start).withColumn(BATCH_COLUMN, F.lit(start))
     extend_warehouse(spark, wh, t0, users0)
     reports = [refresh(spark, root, t0 + timedelta(hours=i), landing, wh) for i in range(1, hours + 1)]
     rows = [(r.hour, n, n not in r.loaded) for r in reports for n in SOURCES]
