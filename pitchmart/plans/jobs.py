@@ -303,3 +303,26 @@ def fact_drift(spark: SparkSession, root: str) -> DataFrame:
     return j.select("pitching_id", changed.alias("changed_columns")).where(F.size("changed_columns") > 0)
 
 
+
+
+# ---------------------------------------------------------------------------
+# The same result stated as DuckDB SQL, over views named after the source tables;
+# the tests compare the query with it.
+
+
+def _raw_backfill_sql(hour: str) -> str:
+    from pitchmart.plans.raw import GAMES_COLUMNS, SEQUENCES_COLUMNS, SITUATIONS_COLUMNS, newest_rows_sql, tie_columns
+
+    parts = [
+        "SELECT 'users' AS table_name, owner AS id, max(updatedAt) AS updatedAt, count(*) AS stored_rows FROM users "
+        f"WHERE batch_hour = (SELECT max(batch_hour) FROM users WHERE batch_hour <= '{hour}') GROUP BY owner"
+    ]
+    for name, cols in (("games", GAMES_COLUMNS), ("situations", SITUATIONS_COLUMNS), ("sequences", SEQUENCES_COLUMNS)):
+        upto = f"(SELECT * FROM {name} WHERE batch_hour <= '{hour}')"
+        parts.append(
+            f"SELECT '{name}' AS table_name, id, updatedAt, CAST(1 AS BIGINT) AS stored_rows FROM ({newest_rows_sql(upto, cols, tie_columns(cols))})"
+        )
+    return " UNION ALL ".join(parts)
+
+
+RAW_BACKFILL_SQL = _raw_backfill_sql("20240701_00")

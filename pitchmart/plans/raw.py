@@ -107,7 +107,7 @@ def raw_users_load(spark: SparkSession, root: str) -> DataFrame:
 # the greater remaining columns, the rule :func:`newest_per_key` applies.
 
 
-def _newest_sql(table: str, columns: list[str], tie: list[str]) -> str:
+def newest_rows_sql(table: str, columns: list[str], tie: list[str]) -> str:
     order = ", ".join(
         ["batch_hour DESC", "TRY_CAST(updatedAt AS TIMESTAMPTZ) DESC NULLS LAST"]
         + [f'"{c}" DESC NULLS LAST' for c in tie]
@@ -130,13 +130,13 @@ SEQUENCES_COLUMNS = [
 ]
 
 
-def _tie(columns: list[str]) -> list[str]:
+def tie_columns(columns: list[str]) -> list[str]:
     return [c for c in columns if c != "id"]
 
 
-RAW_GAMES_SQL = _newest_sql("games", GAMES_COLUMNS, _tie(GAMES_COLUMNS))
-RAW_SITUATIONS_SQL = _newest_sql("situations", SITUATIONS_COLUMNS, _tie(SITUATIONS_COLUMNS))
-RAW_SEQUENCES_SQL = _newest_sql("sequences", SEQUENCES_COLUMNS, _tie(SEQUENCES_COLUMNS))
+RAW_GAMES_SQL = newest_rows_sql("games", GAMES_COLUMNS, tie_columns(GAMES_COLUMNS))
+RAW_SITUATIONS_SQL = newest_rows_sql("situations", SITUATIONS_COLUMNS, tie_columns(SITUATIONS_COLUMNS))
+RAW_SEQUENCES_SQL = newest_rows_sql("sequences", SEQUENCES_COLUMNS, tie_columns(SEQUENCES_COLUMNS))
 RAW_USERS_SQL = (
     "SELECT owner, CASE WHEN email <> '' THEN sha256(email) ELSE '' END AS email, username, createdAt, updatedAt "
     "FROM users WHERE batch_hour = (SELECT max(batch_hour) FROM users)"

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from pitchmart.plans import analytics, build, ingest, monitoring, raw
+from pitchmart.plans import analytics, build, ingest, jobs, monitoring, raw
 
 CASES = {
     "raw_sequences_load": (raw.raw_sequences_load, raw.RAW_SEQUENCES_SQL),
@@ -57,6 +57,7 @@ CASES = {
     "mask_email": (ingest.mask_email_query, ingest.MASK_EMAIL_SQL),
     "extract_incremental": (ingest.extract_incremental_query, ingest.EXTRACT_INCREMENTAL_SQL),
     "skip_empty_batches": (ingest.skip_empty_batches, ingest.SKIP_EMPTY_BATCHES_SQL),
+    "raw_backfill": (jobs.raw_backfill, jobs.RAW_BACKFILL_SQL),
 }
 
 
