@@ -144,3 +144,36 @@ SKIP_EMPTY_BATCHES_SQL = (
 EXPORT_HOURLY_JSON_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, batch_hour, count(*) AS rows FROM {t} GROUP BY batch_hour" for t in SOURCES
 )
+
+
+def _upsert_batch_sql(first: str, last: str) -> str:
+    from pitchmart.plans.raw import SEQUENCES_COLUMNS, newest_rows_sql, tie_columns
+
+    cols = ", ".join(f'"{c}"' for c in SEQUENCES_COLUMNS)
+    order = ", ".join(
+        ["TRY_CAST(updatedAt AS TIMESTAMPTZ) DESC NULLS LAST"]
+        + [f'"{c}" DESC NULLS LAST' for c in tie_columns(SEQUENCES_COLUMNS)]
+    )
+    target = newest_rows_sql(f"(SELECT * FROM sequences WHERE batch_hour < '{first}')", SEQUENCES_COLUMNS,
+                             tie_columns(SEQUENCES_COLUMNS))
+    batch = (
+        f"SELECT {cols} FROM (SELECT {cols}, row_number() OVER (PARTITION BY id ORDER BY {order}) AS rn FROM sequences "
+        f"WHERE batch_hour >= '{first}' AND batch_hour <= '{last}') WHERE rn = 1"
+    )
+    return (
+        f"WITH t AS ({target}), b AS ({batch}) "
+        "SELECT * FROM t WHERE id NOT IN (SELECT id FROM b) UNION ALL SELECT * FROM b"
+    )
+
+
+UPSERT_BATCH_SQL = _upsert_batch_sql("20240801_00", "20240831_23")
+
+
+def _snapshot_step_sql(hour: str) -> str:
+    """The history after runs up to ``hour`` equals the history built from those extracts at once."""
+    from pitchmart.plans.build import DIM_OWNER_BODY
+
+    return DIM_OWNER_BODY.replace("FROM users ", f"FROM (SELECT * FROM users WHERE batch_hour <= '{hour}') ")
+
+
+SCD2_SNAPSHOT_STEP_SQL = _snapshot_step_sql("20240701_03")
