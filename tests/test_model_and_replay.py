@@ -40,3 +40,21 @@ def test_one_plan_replay_equals_run_by_run(spark, small):
     before = stepwise.count()
     jobs.replay_runs(spark, small, wh, chosen[-1:])
     assert wh.read("fact_pitching").count() == before
+
+
+def test_appended_pitchers_complete_the_candidate_keys(spark, small):
+    from pyspark.sql import functions as F
+
+    from pitchmart.plans import ingest
+    from pitchmart.plans import warehouse as wm
+    from pitchmart.plans.raw import RawTables
+
+    def keys(raw):
+        return {r.pitcher_key for r in wm.pitcher_rows(wm.pitched_plate_appearances(raw.games, raw.situations, raw.sequences)).collect()}
+
+    before = keys(RawTables.replayed(spark, small, through="20240731_23"))
+    after = keys(RawTables.replayed(spark, small))
+    added = {r.pitcher_key for r in ingest.append_new_pitchers(spark, small).select(F.col("pitcher_key")).collect()}
+    assert added.isdisjoint(before)
+    assert before | added >= after
+    assert added <= after
