@@ -212,11 +212,10 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close()
 
 
-def _compare_blocks(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Send each planned document's text to its block and link the documents there."""
+def _compare_blocks(members: DataFrame) -> DataFrame:
+    """Bring the texts of each block together and link the documents there."""
     return (
-        plan.join(docs.select("doc_id", "text"), "doc_id")
-        .select("cluster", "block", "asking", "query", "rank", "doc_id", "text")
+        members.select("cluster", "block", "asking", "query", "rank", "doc_id", "text")
         .repartition("cluster", "block", "asking")
         .sortWithinPartitions("cluster", "block", "asking", F.desc("rank"), "doc_id")
         .mapInArrow(_links, _LINK)
@@ -256,45 +255,39 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"),
         F.max(F.struct("rank", (-F.col("doc_id")).alias("id"))).alias("leader"),
     )
-    plan = stored(
-        ranked.join(sizes, "cluster").select(
+    # The plan grows with the documents, so their texts always meet it by a merge join.
+    members = stored(
+        ranked.join(sizes, "cluster")
+        .select(
             "cluster",
             "blocks",
             "doc_id",
             "rank",
             F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
             (F.col("leader.id") == -F.col("doc_id")).alias("leads"),
-        ),
-        "clusters",
+        )
+        .hint("merge")
+        .join(docs, "doc_id"),
+        "members",
     )
-    everywhere = F.when(F.col("leads"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
+    all_blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     within = stored(
         _compare_blocks(
-            docs,
-            plan.select("cluster", "doc_id", "rank", F.explode(everywhere).alias("block")).withColumns(
+            members.withColumn("block", F.explode(F.when(F.col("leads"), all_blocks).otherwise(F.array("block")))).withColumns(
                 {"asking": F.lit(-1).cast("long"), "query": F.lit(False)}
-            ),
+            )
         ),
         "links",
     )
     # In a cluster of several blocks, a document that its leader does not reach
     # may still be linked to one in another block.
-    large = plan.where("blocks > 1")
-    unreached = large.join(within.where("reached").select("doc_id"), "doc_id", "left_anti")
-    asking = unreached.select("cluster", "blocks", F.col("block").alias("asking")).distinct()
-    targets = large.select("cluster", "doc_id", "rank", "block").join(asking.drop("blocks"), "cluster")
-    queries = unreached.select(
-        "cluster",
-        "doc_id",
-        "rank",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-        F.col("block").alias("asking"),
-    )
+    large = members.where("blocks > 1")
+    queries = large.join(within.where("reached").select("doc_id"), "doc_id", "left_anti").withColumn("asking", F.col("block"))
+    targets = large.join(queries.select("cluster", "asking").distinct(), "cluster")
     across = _compare_blocks(
-        docs,
         targets.withColumn("query", F.lit(False))
-        .unionByName(queries.withColumn("query", F.lit(True)))
-        .where("block <> asking"),
+        .unionByName(queries.withColumn("block", F.explode(all_blocks)).withColumn("query", F.lit(True)))
+        .where("block <> asking")
     )
     found = component_ids(within.union(across), "doc_id", "other")
     return (
