@@ -18,6 +18,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ OWN_QUEUES, SHARED_QUEUES = 1000, 24
 REMEMBERED_WORDS = 1_000_000
 
 _BLANKS = words.byte_class(" \t\n\r")
+_LETTERS = ~words.byte_class("abcdefghijklmnopqrstuvwxyz")
+_MARKS = ~words.byte_class(",.;:!?")
 _UNIT = 16  # bits after the point in quanta
 
 
@@ -53,9 +56,13 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Small ASCII letters stay as they are and together, so these steps are left out.
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
     def _forget(self) -> None:
@@ -64,14 +71,18 @@ class WordTokenizer:
         self.pool = np.zeros(1 << 18, dtype=np.uint32)
 
     def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        order = sorted(range(len(texts)), key=lambda i: texts[i].isascii() and texts[i].isalpha())
+        hashes, texts = [hashes[i] for i in order], [texts[i] for i in order]
+        plain = sum(t.isascii() and t.isalpha() for t in texts)
+        encode = lambda by, some: [e.ids for e in by.encode_batch_fast(some, add_special_tokens=False)]
+        found = encode(self.tokenizer, texts[: len(texts) - plain]) + encode(self.letters, texts[len(texts) - plain :])
         known = len(self.place)
         ends = self.bounds[known] + np.cumsum([len(ids) for ids in found])
         while len(self.bounds) <= known + len(found):
             self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
         while len(self.pool) < ends[-1]:
             self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-        self.pool[self.bounds[known] : ends[-1]] = [i for ids in found for i in ids]
+        self.pool[self.bounds[known] : ends[-1]] = np.fromiter(chain.from_iterable(found), dtype=np.uint32)
         self.bounds[known + 1 : known + 1 + len(found)] = ends
         self.place.update(zip(hashes, range(known, known + len(found)), strict=True))
 
@@ -79,6 +90,10 @@ class WordTokenizer:
         """Ids of all texts in a row, an end id after each, and how many lie before each text."""
         data = words.lower_ascii(data)
         starts, ends, before = words.word_spans(data, bounds, _BLANKS)
+        # Marks after a letter are words of their own, so a word is the same before a comma.
+        cut = np.setdiff1d(np.flatnonzero(_LETTERS[data[:-1]] & _MARKS[data[1:]]) + 1, bounds)
+        starts, ends = np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
+        before = np.searchsorted(starts, bounds)
         hashes, first, which = np.unique(words.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.place) > REMEMBERED_WORDS:
             self._forget()
