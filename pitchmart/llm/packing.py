@@ -289,7 +289,11 @@ def sequences(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(joined.alias("ids"))
 
 
-def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenizer_path(folder: str | None = None) -> str:
+    """The tokenizer's file in a folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences, in the proportions that the corpus has."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack(read_source(spark, sf_dir, "documents"), path)
+    return pack(read_source(spark, sf_dir, "documents"), tokenizer_path())
