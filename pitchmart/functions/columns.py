@@ -11,11 +11,11 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 instants as the scoring app writes them: with or without
-# milliseconds, ending in Z or in a numeric offset such as +09:00.
+# ISO-8601 instants: seconds and their fraction may be left out, and the text
+# ends in Z or in a numeric offset such as +09:00 or +0900.
 ISO_INSTANT_PATTERNS = (
-    "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
+    "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX",
+    "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XX",
 )
 
 # Text layout of the lookback cutoff that is compared with updatedAt.

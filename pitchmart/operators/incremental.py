@@ -70,18 +70,18 @@ def upsert_partitions(
     """The next contents of the partitions of ``target`` that a batch touches.
 
     Same result as :func:`upsert`, restricted to the partitions that hold a
-    batch row afterwards or held a replaced one before; every other partition
-    is unchanged and need not be written.  ``part_of`` computes the partition
-    value of a row.  The touched partition values are few (one per day), so
-    they are broadcast to select the affected part of the table.
+    batch row; every other partition is unchanged and need not be written.
+    ``part_of`` computes the partition value of a new key.  A stored key stays in
+    its partition whatever its new version says, so no partition loses its last
+    row, which an overwrite of the partitions present would leave behind.
     """
     visible = T.StructType([f for f in target.schema.fields if f.name != part])
     incoming = align_schema(newest_per_key(batch, key, updated), visible)
-    incoming = incoming.withColumn(part, part_of(incoming))
-    replaced = target.join(incoming.select(key), on=key, how="left_semi").select(part)
-    touched = incoming.select(part).unionByName(replaced).distinct()
-    cond = target[part].eqNullSafe(touched[part])
-    affected = target.join(F.broadcast(touched), cond, "left_semi")
+    stored = target.select(key, F.col(part).alias("_stored_part"), F.lit(True).alias("_is_stored"))
+    place = F.when(F.col("_is_stored"), F.col("_stored_part")).otherwise(part_of(incoming))
+    incoming = incoming.join(stored, key, "left").withColumn(part, place).drop("_stored_part", "_is_stored")
+    touched = incoming.select(F.col(part).alias("_touched")).distinct()
+    affected = target.join(touched, target[part].eqNullSafe(F.col("_touched")), "left_semi")
     kept = affected.join(incoming.select(key), on=key, how="left_anti")
     return kept.unionByName(incoming.select(*target.columns))
 

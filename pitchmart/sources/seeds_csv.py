@@ -11,6 +11,8 @@ _NO_VALUE = "\u0000"
 
 CSV_OPTIONS = {
     "header": "true",
+    # Refuse a file whose header differs from the declared columns.
+    "enforceSchema": "false",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',

@@ -68,3 +68,12 @@ def test_cutoff_and_hour_labels(spark):
     assert iso_cutoff(datetime(2024, 7, 1, 12, tzinfo=timezone.utc)) == "2024-07-01T11:00:00.000Z"
     row = spark.range(1).select(hour_label(hour_start(F.lit("20240701_09"))).alias("h")).first()
     assert row.h == "20240701_09"
+
+
+def test_iso_instants_of_all_lengths(spark):
+    from pitchmart.functions import iso_instant
+
+    same = ["2024-07-01T00:00Z", "2024-07-01T00:00:00Z", "2024-07-01T00:00:00.000000Z", "2024-07-01T09:00:00.0+0900", "2024-07-01T09:00+09:00"]
+    df = spark.createDataFrame([(t,) for t in [*same, "2024-07-01T00:00:00.123456Z", "2024-07-01T00:00:00", "x"]], "t string")
+    got = [r[0] for r in df.select(iso_instant("t").cast("double")).collect()]
+    assert got == [1719792000.0] * 5 + [1719792000.123456, None, None]

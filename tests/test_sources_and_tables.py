@@ -78,3 +78,13 @@ def test_load_raw_create_upsert_overwrite_and_skip(spark):
     assert len(got) == 2 and {o for o, _ in got} == {"o1"}
     assert all(len(e) == 64 for _, e in got)
     assert wh.layer_of("raw_users") == "raw"
+
+
+def test_a_new_version_with_another_creation_day_leaves_one_stored_row(spark):
+    wh = Warehouse.fresh(spark, "test_moved_day")
+    schema = "id string, speed double, createdAt string, updatedAt string"
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    load_raw(wh, "sequences", rows(("1", 1.0, "2024-07-01T00:00:00Z", None), ("2", 2.0, "2024-07-02T00:00:00Z", None)))
+    load_raw(wh, "sequences", rows(("1", 3.0, None, None)))
+    stored = load_raw(wh, "sequences", rows(("2", 4.0, "2024-07-05T00:00:00Z", None)))
+    assert sorted((r.id, r.speed) for r in stored.collect()) == [("1", 3.0), ("2", 4.0)]
