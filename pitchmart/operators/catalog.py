@@ -82,6 +82,10 @@ class Warehouse:
         self, df: DataFrame, name: str, layer: str | None = None, partition_by: list[str] | None = None
     ) -> DataFrame:
         """Create a table from ``df``; fails if it already exists."""
+        if partition_by:
+            # Gather each partition in few tasks, so it gets few files; adaptive
+            # execution still splits the busy ones.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.format("parquet").option("path", self._new_version_path(name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -103,22 +107,39 @@ class Warehouse:
         previous = self.spark.conf.get(conf_key)
         self.spark.conf.set(conf_key, "dynamic")
         try:
-            self.spark.read.parquet(staged).select(*columns).write.insertInto(self.qualified(name), overwrite=True)
+            hidden = [c for c in columns if c.startswith("_")]
+            rows = self.spark.read.schema(self.read_all(name).schema).parquet(staged).select(*columns)
+            rows.hint("rebalance", *hidden).write.insertInto(self.qualified(name), overwrite=True)
         finally:
             self.spark.conf.set(conf_key, previous)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
 
     def rewrite(self, df: DataFrame, name: str, layer: str | None = None) -> DataFrame:
-        """Replace a table's contents with ``df`` (which may read the table)."""
+        """Replace a table's contents with ``df`` (which may read the table).
+
+        The new contents of a partitioned table must hold its hidden columns;
+        its catalog entry is made anew, as its partitions lie in other folders.
+        """
         if not self.exists(name):
             return self.create(df, name, layer)
         path = self._new_version_path(name)
         current = self.read_all(name)
-        if any(c.startswith("_") for c in current.columns):
-            raise ValueError(f"{name} is partitioned; replace its partitions instead")
-        df.select(*current.columns).write.mode("errorifexists").parquet(path)
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+        hidden = [c for c in current.columns if c.startswith("_")]
+        rows = df.select(*current.columns)
+        if not hidden:
+            rows.write.mode("errorifexists").parquet(path)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+        else:
+            rows.hint("rebalance", *hidden).write.partitionBy(*hidden).parquet(path)
+            layer = layer or self.layer_of(name)
+            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in current.schema.fields)
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(name)} ({fields}) USING parquet "
+                f"PARTITIONED BY ({', '.join(hidden)}) LOCATION '{path}'"
+            )
+            self.spark.catalog.recoverPartitions(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
         if layer:
             self.tag(name, layer)
@@ -140,10 +161,14 @@ class Warehouse:
         props = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
         return props.get("layer")
 
-    def publish_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Expose ``df`` under ``name`` as a session view."""
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
+    def publish_view(self, name: str, select: str, layer: str) -> DataFrame:
+        """Keep a view in the catalog, where every session that shares it can read it.
+
+        ``select`` is Spark SQL in which ``{db}`` stands for this database.
+        """
+        query = select.format(db=f"`{self.database}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ('layer' = '{layer}') AS {query}")
+        return self.spark.table(self.qualified(name))
 
     def scratch_path(self, name: str) -> str:
         return os.path.join(self.location, "_scratch", name)

@@ -20,6 +20,12 @@ from pitchmart.plans.raw import RawTables
 HITS = ("hit", "double", "triple", "homeRun")
 WALKS = ("walk", "intentionalWalk", "deadBall")
 STRIKEOUTS = ("strikeOut", "swingingStrikeOut", "calledStrikeOut", "swingAway")
+# Swings that miss, and swings that touch the ball.  Other codes do not tell whether the batter swung.
+WHIFFS = ("swing", "swingingStrikeOut")
+CONTACT = (
+    "foul", "infieldOut", "flightOut", "hit", "double", "triple", "homeRun", "sacrificeFly", "sacrificeBunt",
+    "fildersChoice", "doublePlay", "error",
+)
 
 PITCHER = ["owner", "pitcher", "throw", "team_for_pitcher"]
 BATTER = ["owner", "batter", "bat", "team_for_batter"]
@@ -216,11 +222,48 @@ def rolling_velocity_7d(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_batters(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct batters faced per pitcher."""
+def run_expectancy(spark: SparkSession, root: str) -> DataFrame:
+    """Mean runs a team still scores in its half inning, by outs and base-runner state.
+
+    The score after a half inning shows in its own plate appearances or in those
+    of the half that follows, so each plate appearance looks at the greatest score
+    of its team in both: one window per game, ordered by half inning.
+    """
+    raw = RawTables.replayed(spark, root)
+    pas = wm.plate_appearances(raw.games, raw.situations)
+    top, bottom = F.col("top_or_bottom") == "top", F.col("top_or_bottom") == "bottom"
+    pas = pas.withColumn("_half", F.when(top, F.col("inning") * 2).when(bottom, F.col("inning") * 2 + 1))
+    pas = pas.where(F.col("_half").isNotNull())
+    to_next_half = Window.partitionBy("game_id").orderBy("_half").rangeBetween(0, 1)
+    to_come = [F.max(c).over(to_next_half) - F.col(c) for c in ("first_attack_team_score", "second_attack_team_score")]
+    runs = pas.withColumn("_runs", F.when(top, to_come[0]).otherwise(to_come[1]))
+    return runs.where("_runs IS NOT NULL AND out_counts IS NOT NULL AND runner IS NOT NULL").groupBy(
+        "out_counts", "runner"
+    ).agg(F.count(F.lit(1)).alias("plate_appearances"), F.avg("_runs").alias("expected_runs"))
+
+
+def batter_whiff_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often each batter swings at each pitch type, and how often the swing misses."""
+    whiff = _in("pitch_result", WHIFFS)
+    counts = _events(spark, root).groupBy(*BATTER, "breaking_ball").agg(
+        F.count(F.lit(1)).alias("pitches"), _count_if(whiff | _in("pitch_result", CONTACT)).alias("swings"),
+        _count_if(whiff).alias("whiffs"),
+    )
+    return counts.select(
+        "*", ratio("swings", "pitches").alias("swing_rate"), ratio("whiffs", "swings").alias("whiff_rate")
+    )
+
+
+def approx_distinct_batters(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct batters faced per pitcher.
+
+    The sketch lists its values while they are few, as for nearly every pitcher,
+    and only grows to ``2 ** lg_k`` registers for those who faced thousands.
+    """
     ev = _events(spark, root)
-    tup = F.when(F.col("batter").isNotNull(), F.struct("batter", "bat", "team_for_batter"))
-    return ev.groupBy(*PITCHER).agg(F.approx_count_distinct(tup, rsd).alias("batters_estimate"))
+    tup = F.when(F.col("batter").isNotNull(), F.to_json(F.struct("batter", "bat", "team_for_batter")))
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(tup, lg_k)), F.lit(0))
+    return ev.groupBy(*PITCHER).agg(estimate.cast("bigint").alias("batters_estimate"))
 
 
 def speed_percentiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -370,3 +413,21 @@ MART_OWNER_PITCH_TOTALS_SQL = B.WAREHOUSE_CTE + (
     "SELECT owner_id, year, month, count(*) AS pitches, count(*) / (SELECT count(*) FROM mart) AS share "
     "FROM mart GROUP BY ALL"
 )
+
+_RUNS_TO_COME = "max({c}) OVER (PARTITION BY game_id ORDER BY half RANGE BETWEEN CURRENT ROW AND 1 FOLLOWING) - {c}"
+RUN_EXPECTANCY_SQL = B.WAREHOUSE_CTE + (
+    ", pas AS (SELECT g.id AS game_id, s.topOrBottom AS side, TRY_CAST(trunc(s.inning) AS INTEGER) * 2 + "
+    "CASE s.topOrBottom WHEN 'top' THEN 0 WHEN 'bottom' THEN 1 END AS half, "
+    "TRY_CAST(trunc(s.outCounts) AS INTEGER) AS out_counts, TRY_CAST(trunc(s.runner) AS INTEGER) AS runner, "
+    "TRY_CAST(trunc(s.firstAttackTeamScore) AS INTEGER) AS a, TRY_CAST(trunc(s.secondAttackTeamScore) AS INTEGER) AS b "
+    "FROM raw_situations s JOIN raw_games g ON s.gameId = g.id) "
+    "SELECT out_counts, runner, count(*) AS plate_appearances, avg(runs) AS expected_runs FROM (SELECT *, CASE side "
+    f"WHEN 'top' THEN {_RUNS_TO_COME.format(c='a')} ELSE {_RUNS_TO_COME.format(c='b')} END AS runs "
+    "FROM pas WHERE half IS NOT NULL) WHERE runs IS NOT NULL AND out_counts IS NOT NULL AND runner IS NOT NULL GROUP BY ALL"
+)
+BATTER_WHIFF_RATES_SQL = B.WAREHOUSE_CTE + (
+    "SELECT *, swings / pitches AS swing_rate, whiffs / nullif(swings, 0) AS whiff_rate FROM (SELECT owner, batter, bat, "
+    "team_for_batter, breaking_ball, count(*) AS pitches, "
+    f"count(*) FILTER (WHERE pitch_result IN {WHIFFS + CONTACT}) AS swings, "
+    f"count(*) FILTER (WHERE pitch_result IN {WHIFFS}) AS whiffs FROM events GROUP BY ALL)"
+)

@@ -8,6 +8,7 @@ uses it, so later plans start from files instead of repeating upstream work.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -15,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchmart.operators.catalog import Warehouse
-from pitchmart.operators.checks import check_completeness, check_not_null, check_unique, union_all
+from pitchmart.operators.checks import check_completeness, check_not_null, check_unique, row_count, union_all
 from pitchmart.plans import seeds as seedmod
 from pitchmart.plans import warehouse as wm
 from pitchmart.plans.raw import RAW_TABLES_CTE, RawTables
+from pitchmart.plans.views import publish_events, publish_mart
 from pitchmart.sources.tables import read_source
 
+log = logging.getLogger(__name__)
+
 # Time stamped on every audit column of a first build.
 FIRST_BUILD_AS_OF = datetime(2024, 11, 16, tzinfo=timezone.utc)
 
@@ -65,31 +69,22 @@ def _keep(wh: Warehouse | None, df: DataFrame, name: str) -> DataFrame:
     return wh.rewrite(df, name, layer=STAGING) if wh is not None else df
 
 
-def _keep_seed(wh: Warehouse | None, df: DataFrame, name: str, store: bool) -> DataFrame:
-    return _keep(wh if store else None, df, name)
-
-
 def first_build(
     spark: SparkSession,
     raw: RawTables,
     users_landed: DataFrame,
     as_of: datetime = FIRST_BUILD_AS_OF,
     wh: Warehouse | None = None,
-    store_seeds: bool = True,
 ) -> Build:
     """Build seeds, dimensions, fact and mart from raw tables.
 
-    With a warehouse every table is written (tagged ``layer=staging``) and the
-    event relation and mart are published as views, the mart over the stored
-    fact; without one the result is a set of lazy DataFrames and the mart is
-    planned at plate-appearance grain, without going through the fact.  ``store_seeds=False`` keeps the constant
-    seed tables in memory even when the rest is written.
+    With a warehouse, which must hold the raw tables, every table is written
+    (tagged ``layer=staging``) and the event relation and the mart are published
+    as catalog views; without one the result is a set of lazy DataFrames and the
+    mart is planned at plate-appearance grain, without going through the fact.
     """
-    seeds = {name: _keep_seed(wh, build(spark), name, store_seeds) for name, build in seedmod.SEEDS.items()}
+    seeds = {name: _keep(wh, build(spark), name) for name, build in seedmod.SEEDS.items()}
     owner = _keep(wh, wm.dim_owner(users_landed), "dim_owner")
-    events = wm.raw_pitching_event(raw.games, raw.situations, raw.sequences)
-    if wh is not None:
-        events = wh.publish_view(events, "raw_pitching_event")
     pitched = wm.pitched_plate_appearances(raw.games, raw.situations, raw.sequences)
     pitcher = _keep(wh, wm.dim_pitcher(pitched, as_of), "dim_pitcher")
     batter = _keep(wh, wm.dim_batter(pitched, as_of), "dim_batter")
@@ -97,8 +92,9 @@ def first_build(
     dims = wm.Dimensions.with_seeds(spark, pitcher, batter, game_day, owner, seeds)
     fact = _keep(wh, wm.fact_pitching(raw.games, raw.situations, raw.sequences, dims, as_of), "fact_pitching")
     if wh is not None:
-        mart = wh.publish_view(wm.mart_pitching(fact, dims), "mart_pitching")
+        events, mart = publish_events(wh), publish_mart(wh)
     else:
+        events = wm.raw_pitching_event(raw.games, raw.situations, raw.sequences)
         mart = wm.mart_from_plate_appearances(raw.sequences, wm.plate_appearances(raw.games, raw.situations), dims)
     b = Build(seeds, owner, events, pitcher, batter, game_day, fact, mart)
     b.checks = run_checks(b)
@@ -114,15 +110,19 @@ def run_checks(b: Build) -> dict[str, DataFrame]:
 
 
 def lazy_build(spark: SparkSession, root: str) -> Build:
-    """First build over the raw replay of the tables in ``root``, nothing stored."""
-    raw = RawTables.replayed(spark, root)
+    """First build whose raw tables are stored and whose models stay lazy.
+
+    Storing the raw tables sorts and ranks the landing history once, however
+    many models a query then reads, and lets each of them prune its columns.
+    """
+    raw = RawTables.replayed(spark, root).store(Warehouse.fresh(spark, "raw_history"))
     return first_build(spark, raw, read_source(spark, root, "users"))
 
 
-def _stored_build(spark: SparkSession, root: str, label: str, store_seeds: bool = True) -> tuple[Warehouse, Build]:
-    wh = Warehouse.fresh(spark, label)
+def stored_build(spark: SparkSession, root: str, wh: Warehouse) -> Build:
+    """First build with every table written to ``wh``."""
     raw = RawTables.replayed(spark, root).store(wh)
-    return wh, first_build(spark, raw, read_source(spark, root, "users"), wh=wh, store_seeds=store_seeds)
+    return first_build(spark, raw, read_source(spark, root, "users"), wh=wh)
 
 
 # ---------------------------------------------------------------------------
@@ -174,32 +174,60 @@ def dim_owner(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_pitching(spark: SparkSession, root: str) -> DataFrame:
     """First build of the fact, written with its dimensions."""
-    _, b = _stored_build(spark, root, "fact_pitching", store_seeds=False)
-    return b.fact
+    return stored_build(spark, root, Warehouse.fresh(spark, "fact_pitching")).fact
 
 
 def mart_pitching(spark: SparkSession, root: str) -> DataFrame:
     """The denormalised mart over a first build, published as view ``mart_pitching``."""
-    _, b = _stored_build(spark, root, "mart_pitching", store_seeds=False)
-    return b.mart
+    return stored_build(spark, root, Warehouse.fresh(spark, "mart_pitching")).mart
+
+
+def store_checks(wh: Warehouse, b: Build) -> list[str]:
+    """Run the nine checks, keep their results as tables, and name those that failed.
+
+    A check fails on a repeated key, on a NULL key, or when the mart keeps too few events.
+    """
+    unique = wh.rewrite(b.checks["unique"], "check_unique_keys")
+    not_null = wh.rewrite(b.checks["not_null"], "check_not_null_keys")
+    complete = wh.rewrite(b.checks["completeness"], "check_completeness")
+    failed = union_all([
+        unique.select(F.concat(F.lit("unique "), "check_name").alias("failed")).distinct(),
+        not_null.where("null_rows > 0").select(F.concat(F.lit("not null "), "check_name").alias("failed")),
+        complete.where("NOT passed").select(F.lit("completeness mart_pitching").alias("failed")),
+    ])
+    return sorted(r.failed for r in failed.collect())
 
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """End-to-end first build; one row per built table with its row count.
 
-    Raises if a data check fails to run; the violations themselves are kept
-    in the temporary views ``check_unique_keys``, ``check_not_null_keys`` and
-    ``check_completeness``.
+    The nine checks run too: their results are kept as tables beside the others,
+    and each failed check is reported as a warning.
+    """
+    wh = Warehouse.fresh(spark, "warehouse_build")
+    b = stored_build(spark, root, wh)
+    for name in store_checks(wh, b):
+        log.warning("data check failed: %s (details in database %s)", name, wh.database)
+    return union_all([row_count(t).select(F.lit(name).alias("table_name"), "rows") for name, t in b.tables().items()])
+
+
+def published_warehouse(spark: SparkSession, root: str, database: str = "pitchmart") -> DataFrame:
+    """Build the whole warehouse under fixed names, and list it as another session sees it.
+
+    Building again replaces the contents of the same database.
     """
-    wh, b = _stored_build(spark, root, "warehouse_build")
-    for name, df in (("check_unique_keys", b.checks["unique"]), ("check_not_null_keys", b.checks["not_null"]),
-                     ("check_completeness", b.checks["completeness"])):
-        wh.publish_view(df, name)
-    counts = [
-        t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        for name, t in b.tables().items()
-    ]
-    return union_all(counts)
+    wh = Warehouse(spark, database)
+    stored_build(spark, root, wh)
+    other = Warehouse(spark.newSession(), database)
+    views = {r.viewName for r in other.spark.sql(f"SHOW VIEWS IN `{database}`").collect()}
+    names = sorted(r.tableName for r in other.spark.sql(f"SHOW TABLES IN `{database}`").where("NOT isTemporary").collect())
+    return union_all([
+        row_count(other.read(n)).select(
+            F.lit(n).alias("table_name"), F.lit("view" if n in views else "table").alias("kind"),
+            F.lit(other.layer_of(n)).alias("layer"), "rows",
+        )
+        for n in names
+    ])
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -8,66 +8,47 @@ job that stops part-way can simply run again.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchmart.functions import format_hour_label, iso_instant, parse_hour_label, utc_day_label
+from pitchmart.functions import format_hour_label, parse_hour_label
 from pitchmart.operators.catalog import Warehouse, raw_table_name
-from pitchmart.operators.checks import union_all
+from pitchmart.operators.checks import row_count, union_all
 from pitchmart.operators.cleanse import align_schema, drop_excluded, mask_email
-from pitchmart.operators.incremental import newest_per_key, upsert, upsert_partitions
+from pitchmart.operators.incremental import new_keys, newest_per_key
 from pitchmart.plans import seeds as seedmod
 from pitchmart.plans import warehouse as wm
-from pitchmart.plans.build import STAGING
-from pitchmart.plans.raw import KEYED_SOURCES, RawTables, keyed_raw_rows, users_raw_rows
-from pitchmart.sources.landing import export_json, read_json_batch
+from pitchmart.plans.build import STAGING, lazy_build, stored_build
+from pitchmart.plans.raw import KEYED_SOURCES, RAW, keyed_raw_rows, upsert_keyed_rows, users_raw_rows
+from pitchmart.plans.replay import replay
+from pitchmart.plans.views import publish_events, publish_mart
+from pitchmart.sources.landing import export_hour, read_json_batch
 from pitchmart.sources.tables import (
     BATCH_COLUMN,
     SOURCES,
     batches_between,
     batches_through,
-    extract_incremental,
-    item_schema,
     read_source,
     without_batch,
 )
 
-RAW = "raw"
-
 REFRESHED_TABLES = [
     "raw_users", "raw_games", "raw_situations", "raw_sequences", "dim_owner", "dim_pitcher", "dim_batter",
-    "dim_game_day", "fact_pitching",
+    "dim_game_day", "fact_pitching", "mart_pitching",
 ]
 
+# Dimensions derived from plate appearances, which only ever gain rows.
+GROWING_DIMENSIONS = {"dim_pitcher": wm.dim_pitcher, "dim_batter": wm.dim_batter, "dim_game_day": wm.dim_game_day}
+
 
 def write_mode(source_name: str) -> str:
     """Accounts are full extracts and replace their table; the rest upsert."""
     return "overwrite" if "user" in source_name.lower() else "upsert"
 
 
-# Hidden partition column of keyed raw tables: the UTC day an item was created.
-# It never changes between versions of an item, so an upsert only rewrites the
-# days its batch touches (mostly recent ones) instead of the whole table.
-CREATED_DAY = "_created_day"
-
-
-def created_day(df: DataFrame) -> Column:
-    if "createdAt" not in df.columns:
-        return F.lit(None).cast("string")
-    return utc_day_label(iso_instant("createdAt"))
-
-
-def apply_keyed_rows(wh: Warehouse, name: str, rows: DataFrame, key: str = "id") -> DataFrame:
-    """Create or upsert a day-partitioned raw table, rewriting only touched days."""
-    if not wh.exists(name):
-        first = newest_per_key(rows, key)
-        return wh.create(first.withColumn(CREATED_DAY, created_day(first)), name, layer=RAW, partition_by=[CREATED_DAY])
-    return wh.replace_partitions(upsert_partitions(wh.read_all(name), rows, CREATED_DAY, created_day, key), name)
-
-
 def load_raw(wh: Warehouse, source_name: str, batch: DataFrame, mode: str | None = None, key: str = "id") -> DataFrame | None:
     """Apply one validated landing batch to ``raw_<source_name>``.
 
@@ -80,7 +61,7 @@ def load_raw(wh: Warehouse, source_name: str, batch: DataFrame, mode: str | None
     clean = mask_email(drop_excluded(without_batch(batch)))
     name = raw_table_name(source_name)
     if mode != "overwrite":
-        return apply_keyed_rows(wh, name, clean, key)
+        return upsert_keyed_rows(wh, name, clean, key)
     if not wh.exists(name):
         return wh.create(clean, name, layer=RAW)
     return wh.rewrite(align_schema(clean, wh.read(name).schema), name)
@@ -106,15 +87,19 @@ def full_extract(landed: DataFrame, source_name: str, hour: str) -> DataFrame:
     return newest_per_key(drop_excluded(upto), "id", batch=BATCH_COLUMN).drop(BATCH_COLUMN)
 
 
+def land(extract: DataFrame, landing: str, source_name: str, hour: str) -> DataFrame:
+    """Export an extract as the JSON batch of ``hour`` and read it back, refusing corrupt records."""
+    path = export_hour(extract, landing, source_name, hour)
+    return read_json_batch(extract.sparkSession, path, schema=extract.schema, multi_line=False)
+
+
 def backfill(spark: SparkSession, root: str, hour: str, landing: str, wh: Warehouse) -> dict[str, DataFrame]:
     """Export the full extract of every source at ``hour`` and load it into new raw tables."""
     out = {}
     for name in SOURCES:
         landed = read_source(spark, root, name)
         extract = full_extract(landed, name, hour)
-        export_json(extract.withColumn(BATCH_COLUMN, F.lit(hour)), landing, name)
-        batch = read_json_batch(spark, f"{landing}/{name}/{BATCH_COLUMN}={hour}", schema=item_schema(extract.withColumn(BATCH_COLUMN, F.lit(hour))), multi_line=False)
-        loaded = load_raw(wh, name, batch)
+        loaded = load_raw(wh, name, land(extract, landing, name, hour))
         if loaded is not None:
             out[name] = loaded
     return out
@@ -139,97 +124,127 @@ def raw_backfill(spark: SparkSession, root: str, hour: str = "20240701_00") -> D
 # Hourly refresh
 
 
-@dataclass
-class RefreshReport:
-    hour: str
-    loaded: list[str]
-    skipped: list[str]
+def changed_plate_appearances(pas: DataFrame, landed: dict[str, DataFrame]) -> DataFrame:
+    """Plate appearances that landed rows bear on: their own, their pitches' or their game's."""
+    ids = [landed[n].select(F.col(c).alias("situation_id")) for n, c in (("situations", "id"), ("sequences", "situationId"))
+           if n in landed]
+    frames = [pas.join(union_all(ids).distinct(), "situation_id", "left_semi")] if ids else []
+    if "games" in landed:
+        frames.append(pas.join(landed["games"].select(F.col("id").alias("game_id")).distinct(), "game_id", "left_semi"))
+    return union_all(frames).dropDuplicates(["situation_id"]) if frames else pas.limit(0)
 
 
-def extend_warehouse(spark: SparkSession, wh: Warehouse, as_of: datetime, users_batch: DataFrame | None) -> None:
-    """Extend the stored warehouse from the stored raw tables at ``as_of``.
+def extend_warehouse(wh: Warehouse, as_of: datetime, landed: dict[str, DataFrame]) -> None:
+    """Extend the stored dimensions and fact at ``as_of`` by what ``landed`` brought.
 
-    Seeds are written once; the owner history takes ``users_batch`` as one
-    snapshot run; the three derived dimensions gain rows with unseen keys;
-    the fact gains rows for unseen pitch ids, with keys looked up now.
+    The raw tables must hold those rows already.  Seeds are written once; the
+    owner history takes each users extract as one snapshot run; the three derived
+    dimensions gain rows with unseen keys; the fact gains the pitches not stored
+    yet whose plate appearance and game are there, with keys looked up now.  An
+    unseen key or pitch can only come from a plate appearance that a landed row
+    bears on, so after the first build only those are looked at.
     """
-    seeds = {}
-    for name, build in seedmod.SEEDS.items():
-        seeds[name] = wh.read(name) if wh.exists(name) else wh.create(build(spark), name, layer=STAGING)
+    spark = wh.spark
+    seeds = {
+        name: wh.read(name) if wh.exists(name) else wh.create(build(spark), name, layer=STAGING)
+        for name, build in seedmod.SEEDS.items()
+    }
     if not wh.exists("dim_owner"):
         wh.create(wm.empty_owner_history(spark), "dim_owner", layer=STAGING)
-    if users_batch is not None and not users_batch.isEmpty():
-        wh.rewrite(wm.snapshot_owners(wh.read("dim_owner"), wm.owner_snapshots(users_batch)), "dim_owner")
+    if "users" in landed:
+        wh.rewrite(wm.snapshot_owners(wh.read("dim_owner"), wm.owner_snapshots(landed["users"])), "dim_owner")
     if not all(wh.exists(raw_table_name(n)) for n in KEYED_SOURCES):
         return
-    raw = RawTables.stored(wh)
-    pitched = wm.pitched_plate_appearances(raw.games, raw.situations, raw.sequences)
-    for name, make in (("dim_pitcher", wm.dim_pitcher), ("dim_batter", wm.dim_batter), ("dim_game_day", wm.dim_game_day)):
-        existing = wh.read(name) if wh.exists(name) else None
-        wh.append(make(pitched, as_of, existing), name, layer=STAGING)
-    dims = wm.Dimensions.with_seeds(
-        spark, wh.read("dim_pitcher"), wh.read("dim_batter"), wh.read("dim_game_day"), wh.read("dim_owner"), seeds
-    )
-    existing = wh.read("fact_pitching") if wh.exists("fact_pitching") else None
-    new_rows = wm.fact_pitching(raw.games, raw.situations, raw.sequences, dims, as_of, existing)
-    fact = wh.append(new_rows, "fact_pitching", layer=STAGING)
-    wh.publish_view(wm.raw_pitching_event(raw.games, raw.situations, raw.sequences), "raw_pitching_event")
-    wh.publish_view(wm.mart_pitching(fact, dims), "mart_pitching")
+    games, situations, sequences = (wh.read(raw_table_name(n)) for n in KEYED_SOURCES)
+    stored = {n: wh.read(n) if wh.exists(n) else None for n in (*GROWING_DIMENSIONS, "fact_pitching")}
+    if stored["fact_pitching"] is None:
+        pas = wm.plate_appearances(games, situations)
+    else:
+        pas = changed_plate_appearances(wm.plate_appearances(games, situations), landed)
+        path = wh.scratch_path(f"changed_{format_hour_label(as_of)}_{uuid.uuid4().hex[:6]}")
+        pas.write.parquet(path)
+        pas = spark.read.parquet(path)
+        sequences = sequences.join(pas.select(F.col("situation_id").alias("situationId")), "situationId", "left_semi")
+    pitched = pas.join(sequences.select(F.col("situationId").alias("situation_id")).distinct(), "situation_id", "left_semi")
+    for name, make in GROWING_DIMENSIONS.items():
+        wh.append(make(pitched, as_of, stored[name]), name, layer=STAGING)
+    dims = wm.Dimensions.with_seeds(spark, *(wh.read(n) for n in GROWING_DIMENSIONS), wh.read("dim_owner"), seeds)
+    pitches = wm.pitch_rows(sequences)
+    if stored["fact_pitching"] is not None:
+        pitches = new_keys(pitches, stored["fact_pitching"].select(F.col("pitching_id").alias("id")), "id")
+    wh.append(wm.fact_rows(pitches, pas, dims, as_of), "fact_pitching", layer=STAGING)
+    publish_events(wh)
+    publish_mart(wh)
+
+
+def apply_landings(wh: Warehouse, landed: dict[str, DataFrame], as_of: datetime) -> None:
+    """One run of the warehouse: load landed rows (with ``batch_hour``) of any sources, then extend it.
+
+    Sources without landings are left out of ``landed``; their raw tables stay as
+    they are.  Applying the same landings again changes no stored row.
+    """
+    for name, rows in landed.items():
+        if name in KEYED_SOURCES:
+            upsert_keyed_rows(wh, raw_table_name(name), keyed_raw_rows(rows))
+        else:
+            wh.rewrite(users_raw_rows(rows), raw_table_name(name), layer=RAW)
+    extend_warehouse(wh, as_of, landed)
 
 
-def refresh(spark: SparkSession, root: str, as_of: datetime, landing: str, wh: Warehouse,
-            lookback: timedelta = timedelta(hours=1), full_tables: tuple[str, ...] = ("users",)) -> RefreshReport:
-    """One hourly run: land each source's changes, load them, extend the warehouse.
+def refresh(
+    spark: SparkSession, root: str, wh: Warehouse, landing: str, after: str | None, hour: str
+) -> dict[str, int]:
+    """One scheduled run at ``hour``: take each source's batches since the run at ``after``.
 
-    ``full_tables`` are extracted in full; the rest by the lookback on
-    ``updatedAt``.  An empty extract skips only its own table.
+    Each extract is landed as JSON, loaded, and the warehouse extended.  A source
+    without new rows is skipped, and stops nothing else.  Returns the rows taken.
     """
-    hour = format_hour_label(as_of)
-    loaded, skipped = [], []
-    users_batch = None
+    taken, landed = {}, {}
     for name in SOURCES:
-        landed = batches_through(read_source(spark, root, name), hour)
-        if name in full_tables:
-            extract = full_extract(landed, name, hour)
-        else:
-            extract = without_batch(extract_incremental(landed, as_of, lookback))
-        if extract.isEmpty():
-            skipped.append(name)
-            continue
-        stamped = extract.withColumn(BATCH_COLUMN, F.lit(hour))
-        export_json(stamped, landing, name)
-        batch = read_json_batch(spark, f"{landing}/{name}/{BATCH_COLUMN}={hour}", schema=item_schema(stamped), multi_line=False)
-        load_raw(wh, name, batch)
-        loaded.append(name)
-        if name == "users":
-            users_batch = stamped
-    extend_warehouse(spark, wh, as_of, users_batch)
-    return RefreshReport(hour, loaded, skipped)
-
-
-def hourly_refresh(spark: SparkSession, root: str, start: str = "20240701_00", hours: int = 3) -> DataFrame:
-    """Backfill at ``start``, build the warehouse, then run ``hours`` hourly refreshes.
-
-    Returns one row per stored table with its row count after the last
-    refresh and, for raw tables, how many of the refreshed hours skipped it.
+        extract = batches_between(read_source(spark, root, name), after, hour)
+        taken[name] = extract.count()
+        if taken[name]:
+            landed[name] = land(extract, landing, name, hour)
+    apply_landings(wh, landed, parse_hour_label(hour))
+    return taken
+
+
+def busy_run_hours(spark: SparkSession, root: str) -> list[str]:
+    """The hour before the one with most landed pitches, that hour, the next two, and the last landing."""
+    per_hour = read_source(spark, root, "sequences").groupBy(BATCH_COLUMN).count()
+    busiest = per_hour.orderBy(F.desc("count"), BATCH_COLUMN).first()
+    if busiest is None:
+        return []
+    around = [format_hour_label(parse_hour_label(busiest[0]) + timedelta(hours=h)) for h in (-1, 0, 1, 2)]
+    last = union_all([read_source(spark, root, n).select(BATCH_COLUMN) for n in SOURCES]).agg(F.max(BATCH_COLUMN)).first()[0]
+    return around + [last] * (last > around[-1])
+
+
+def hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the hourly job through the busiest hours, and once more after an outage.
+
+    The first run builds the warehouse from everything landed so far; the last
+    one catches up on all batches that landed meanwhile.  Returns, per run and
+    table, the landed rows taken (raw tables only) and the rows then stored.
     """
     wh = Warehouse.fresh(spark, "hourly_refresh")
     landing = wh.scratch_path("landing")
-    backfill(spark, root, start, landing, wh)
-    t0 = parse_hour_label(start)
-    users0 = full_extract(read_source(spark, root, "users"), "users", start).withColumn(BATCH_COLUMN, F.lit(start))
-    extend_warehouse(spark, wh, t0, users0)
-    reports = [refresh(spark, root, t0 + timedelta(hours=i), landing, wh) for i in range(1, hours + 1)]
-    rows = [(r.hour, n, n not in r.loaded) for r in reports for n in SOURCES]
-    report = spark.createDataFrame(rows, "batch_hour string, source string, skipped boolean")
-    counts = union_all([
-        wh.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        for name in REFRESHED_TABLES
-    ])
-    skipped = report.groupBy(F.concat(F.lit("raw_"), "source").alias("table_name")).agg(
-        F.count(F.when(F.col("skipped"), 1)).alias("hours_skipped")
-    )
-    return counts.join(skipped, "table_name", "left")
+    after = None
+    for hour in busy_run_hours(spark, root):
+        taken = refresh(spark, root, wh, landing, after, hour)
+        counts = [
+            row_count(wh.read(t)).select(
+                F.lit(hour).alias("run_hour"), F.lit(t).alias("table_name"),
+                F.lit(taken.get(t.removeprefix("raw_"))).cast("bigint").alias("landed_rows"),
+                F.col("rows").alias("stored_rows"),
+            )
+            for t in REFRESHED_TABLES if wh.exists(t)
+        ]
+        wh.append(union_all(counts), "refresh_log")
+        after = hour
+    if after is None:
+        return spark.createDataFrame([], "run_hour string, table_name string, landed_rows bigint, stored_rows bigint")
+    return wh.read("refresh_log")
 
 
 # ---------------------------------------------------------------------------
@@ -244,65 +259,132 @@ def run_hours(spark: SparkSession, root: str, final_hour: str = "20241201_00") -
 
 
 def replay_runs(spark: SparkSession, root: str, wh: Warehouse, hours: list[str]) -> None:
-    """Run the warehouse at each hour: raw tables gain the batches landed since
-    the previous run, the owner history takes that hour's extract, then
-    dimensions and fact gain what is new.  Stored rows never change."""
-    previous = None
-    users_all = read_source(spark, root, "users")
+    """Run the warehouse at each hour, one run after another, on what landed since the run before."""
+    after = None
     for hour in hours:
-        as_of = parse_hour_label(hour)
-        for name in KEYED_SOURCES:
-            delta = batches_between(read_source(spark, root, name), previous, hour)
-            if delta.isEmpty():
-                continue
-            rows = keyed_raw_rows(delta)
-            tname = raw_table_name(name)
-            if wh.exists(tname):
-                wh.rewrite(upsert(wh.read(tname), rows), tname)
-            else:
-                wh.create(rows, tname, layer=RAW)
-        users_batch = users_all.where(F.col(BATCH_COLUMN) == hour)
-        if not users_batch.isEmpty():
-            wh.rewrite(users_raw_rows(users_batch), "raw_users", layer=RAW)
-        else:
-            users_batch = None
-        extend_warehouse(spark, wh, as_of, users_batch)
-        previous = hour
+        landed = {n: batches_between(read_source(spark, root, n), after, hour) for n in SOURCES}
+        apply_landings(wh, {n: rows for n, rows in landed.items() if not rows.isEmpty()}, parse_hour_label(hour))
+        after = hour
 
 
-def warehouse_incremental_runs_stepwise(spark: SparkSession, root: str) -> DataFrame:
-    """Insert-only fact after weekly runs, executed run by run into stored tables."""
-    wh = Warehouse.fresh(spark, "warehouse_incremental_runs")
-    replay_runs(spark, root, wh, run_hours(spark, root))
-    return wh.read("fact_pitching")
+def weekly_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
+    """Stored dimensions and fact after runs at each users extract and a final run.
+
+    Computed for all runs at once by :func:`pitchmart.plans.replay.replay`;
+    :func:`replay_runs` performs them one by one, with the same tables as a result.
+    """
+    wh = Warehouse.fresh(spark, label)
+    replay(spark, root, run_hours(spark, root), wh)
+    return wh
 
 
 def warehouse_incremental_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Insert-only fact after weekly runs at each users extract and a final run.
+    """Insert-only fact after the weekly runs, stored with the dimensions it grew with."""
+    return weekly_warehouse(spark, root, "warehouse_incremental_runs").read("fact_pitching")
+
+
+def dimension_growth_runs(spark: SparkSession, root: str) -> DataFrame:
+    """When the weekly runs first stored each dimension member, and how many rows hold its key."""
+    wh = weekly_warehouse(spark, root, "dimension_growth_runs")
+    keys = {"dim_pitcher": ("pitcher_key", "created_at"), "dim_batter": ("batter_key", "created_at"),
+            "dim_game_day": ("game_day_key", "created_at"), "dim_owner": ("owner_key", "created_at_snapshot")}
+    return union_all([
+        wh.read(table).groupBy(F.col(key).cast("string").alias("dimension_key")).agg(
+            F.count(F.lit(1)).alias("stored_rows"), F.min(stored_at).alias("first_stored_at")
+        ).select(F.lit(table).alias("table_name"), "dimension_key", "stored_rows", "first_stored_at")
+        for table, (key, stored_at) in keys.items()
+    ])
 
-    Computed as one plan by :func:`pitchmart.plans.replay.replayed_fact`; it
-    equals :func:`warehouse_incremental_runs_stepwise`, which performs the runs
-    one by one, and is written as table ``fact_pitching``.
-    """
-    from pitchmart.plans.replay import replayed_fact
 
-    wh = Warehouse.fresh(spark, "warehouse_incremental_runs")
-    return wh.create(replayed_fact(spark, root, run_hours(spark, root)), "fact_pitching", layer=STAGING)
+COMPARED_COLUMNS = wm.FACT_KEYS + ["speed", "pitch_x_position", "pitch_y_position", "title"]
 
 
 def fact_drift(spark: SparkSession, root: str) -> DataFrame:
     """Pitches whose insert-only fact row differs from a rebuild from final raw tables."""
-    from pitchmart.plans.build import lazy_build
-
     a = warehouse_incremental_runs(spark, root)
     b = lazy_build(spark, root).fact
-    compared = wm.FACT_KEYS + ["speed", "pitch_x_position", "pitch_y_position", "title"]
     j = a.alias("a").join(b.alias("b"), "pitching_id")
-    names = [F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in compared]
+    names = [F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in COMPARED_COLUMNS]
     changed = F.array_sort(F.array_compact(F.array(*names)))
     return j.select("pitching_id", changed.alias("changed_columns")).where(F.size("changed_columns") > 0)
 
 
+def repaired_fact(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The stored fact with the keys and values of a rebuild wherever they differ.
+
+    ``action`` tells what became of each pitch: a row equal to the rebuild, or
+    missing from it, is ``kept``; a differing one is ``repaired`` and keeps its
+    audit columns; one that only the rebuild has is ``added``.
+    """
+    a, b = stored.withColumn("_stored", F.lit(True)).alias("a"), rebuilt.withColumn("_rebuilt", F.lit(True)).alias("b")
+    differs = F.lit(False)
+    for c in COMPARED_COLUMNS:
+        differs = differs | ~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    action = (
+        F.when(F.col("_stored").isNull(), "added").when(F.col("_rebuilt").isNotNull() & differs, "repaired").otherwise("kept")
+    )
+    x = a.join(b, F.col("a.pitching_id") == F.col("b.pitching_id"), "full").withColumn("action", action)
+    values = [F.when(F.col("action") == "kept", F.col(f"a.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in COMPARED_COLUMNS]
+    audit = [F.when(F.col("action") == "added", F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c)
+             for c in ("created_at", "created_by")]
+    return x.select(F.coalesce("a.pitching_id", "b.pitching_id").alias("pitching_id"), *values, *audit, "action")
+
+
+def fact_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the weekly runs' fact after late corrections, and write it as ``fact_pitching``."""
+    wh = weekly_warehouse(spark, root, "fact_repair")
+    repaired = repaired_fact(wh.read("fact_pitching"), lazy_build(spark, root).fact)
+    report = wh.create(repaired, "fact_repair_report")
+    wh.rewrite(report, "fact_pitching")
+    return report
+
+
+# ---------------------------------------------------------------------------
+# Erasure
+
+
+def erase_owners(wh: Warehouse, departed: DataFrame) -> DataFrame:
+    """Delete everything stored for the accounts in ``departed`` (column ``owner``).
+
+    Returns, per account, the rows deleted from each table.  The report and the
+    ids of the pitches to delete are written before any table changes.
+    """
+    spark, run = wh.spark, uuid.uuid4().hex[:6]
+    owned = {"games": ("raw_games", "owner"), "situations": ("raw_situations", "owner"),
+             "sequences": ("raw_sequences", "owner"), "owner_versions": ("dim_owner", "owner_id"),
+             "pitchers": ("dim_pitcher", "owner"), "batters": ("dim_batter", "owner")}
+    path = wh.scratch_path(f"departed_pitches_{run}")
+    events = wh.read("raw_pitching_event").select("owner", F.col("id").alias("pitching_id"))
+    events.join(departed, "owner", "left_semi").write.parquet(path)
+    pitches = spark.read.parquet(path)
+    fact_rows = wh.read("fact_pitching").select("pitching_id").join(pitches, "pitching_id")
+
+    found = [wh.read(t).select(F.col(c).alias("owner"), F.lit(n).alias("part")) for n, (t, c) in owned.items()]
+    found.append(fact_rows.select("owner", F.lit("fact_rows").alias("part")))
+    parts = [*owned, "fact_rows"]
+    counts = union_all(found).groupBy("owner").agg(*[F.count_if(F.col("part") == p).alias(p) for p in parts])
+    report = departed.join(counts, "owner", "left").fillna(0, parts).select("owner", *parts)
+    report = wh.create(report, f"erasure_{run}")
+
+    for table, column in owned.values():
+        rows = wh.read_all(table)
+        wh.rewrite(rows.join(report.select(F.col("owner").alias(column)), column, "left_anti"), table)
+    wh.rewrite(wh.read("fact_pitching").join(pitches, "pitching_id", "left_anti"), "fact_pitching")
+    return report
+
+
+def departed_owners(users: DataFrame) -> DataFrame:
+    """Accounts found in some extract but not in the last one."""
+    last = users.agg(F.max(BATCH_COLUMN)).scalar()
+    per_owner = users.groupBy("owner").agg(F.max(BATCH_COLUMN).alias("_seen"))
+    return per_owner.where(F.col("_seen") < last).select("owner")
+
+
+def erase_departed_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse, then erase the accounts that left the app from all its tables."""
+    wh = Warehouse.fresh(spark, "erase_departed_accounts")
+    stored_build(spark, root, wh)
+    return erase_owners(wh, departed_owners(read_source(spark, root, "users")))
 
 
 # ---------------------------------------------------------------------------

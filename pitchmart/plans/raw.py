@@ -11,16 +11,45 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchmart.functions import iso_instant, utc_day_label
 from pitchmart.operators.catalog import Warehouse, raw_table_name
 from pitchmart.operators.cleanse import drop_excluded, mask_email
-from pitchmart.operators.incremental import newest_per_key
+from pitchmart.operators.incremental import newest_per_key, upsert_partitions
 from pitchmart.sources.tables import BATCH_COLUMN, batches_through, read_source
 
 KEYED_SOURCES = ("games", "situations", "sequences")
 
+RAW = "raw"
+
+# Hidden partition column of keyed raw tables: the UTC day an item was created.
+# A stored id stays in its partition, so an upsert only rewrites the days its
+# batch touches (mostly recent ones) instead of the whole table.
+CREATED_DAY = "_created_day"
+
+
+def created_day(df: DataFrame) -> Column:
+    if "createdAt" not in df.columns:
+        return F.lit(None).cast("string")
+    return utc_day_label(iso_instant("createdAt"))
+
+
+def store_keyed_rows(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows``, one per id, as the whole contents of a keyed raw table."""
+    rows = rows.withColumn(CREATED_DAY, created_day(rows))
+    if wh.exists(name):
+        return wh.rewrite(rows, name)
+    return wh.create(rows, name, layer=RAW, partition_by=[CREATED_DAY])
+
+
+def upsert_keyed_rows(wh: Warehouse, name: str, rows: DataFrame, key: str = "id") -> DataFrame:
+    """Create or upsert a keyed raw table, rewriting only the days a batch touches."""
+    if not wh.exists(name):
+        return store_keyed_rows(wh, name, newest_per_key(rows, key))
+    return wh.replace_partitions(upsert_partitions(wh.read_all(name), rows, CREATED_DAY, created_day, key), name)
+
 
 def keyed_raw_rows(landed: DataFrame, key: str = "id") -> DataFrame:
     """Raw table contents after applying every batch in ``landed`` in hour order."""
@@ -68,9 +97,9 @@ class RawTables:
 
     def store(self, wh: Warehouse) -> "RawTables":
         """Write every table as ``raw_<name>``, tagged ``layer=raw``."""
-        out = {}
-        for name in ("users",) + KEYED_SOURCES:
-            out[name] = wh.rewrite(getattr(self, name), raw_table_name(name), layer="raw")
+        out = {"users": wh.rewrite(self.users, raw_table_name("users"), layer=RAW)}
+        for name in KEYED_SOURCES:
+            out[name] = store_keyed_rows(wh, raw_table_name(name), getattr(self, name))
         return RawTables(**out)
 
 
@@ -78,7 +107,9 @@ def load_replayed(spark: SparkSession, root: str, source_name: str, label: str)
     """Replay one source's batches into a fresh raw table and read it back."""
     wh = Warehouse.fresh(spark, label)
     rows = raw_rows(read_source(spark, root, source_name), source_name)
-    return wh.create(rows, raw_table_name(source_name), layer="raw")
+    if source_name in KEYED_SOURCES:
+        return store_keyed_rows(wh, raw_table_name(source_name), rows)
+    return wh.create(rows, raw_table_name(source_name), layer=RAW)
 
 
 def raw_sequences_load(spark: SparkSession, root: str) -> DataFrame:

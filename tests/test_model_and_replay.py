@@ -2,6 +2,7 @@ import collections
 
 from pitchmart.operators import Warehouse
 from pitchmart.plans import jobs, model, replay
+from pitchmart.sources import read_source
 
 
 def test_model_learns_a_result_that_depends_on_location(spark):
@@ -28,18 +29,25 @@ def test_model_scores_every_pitch_of_the_tables(spark, small):
     assert model.holdout_accuracy(predictions).first().pitches > 0
 
 
+def test_later_pitches_are_predicted_from_earlier_ones(spark, small):
+    tracked = read_source(spark, small, "tracked_pitches")
+    known = model.predict_later_results(tracked, "20240901_00").where("pitch_result IS NOT NULL").collect()
+    assert sum(r.pitch_result == r.predicted_result for r in known) >= 0.6 * len(known) > 0
+
+
 def test_one_plan_replay_equals_run_by_run(spark, small):
     hours = jobs.run_hours(spark, small)
     chosen = [hours[i] for i in (0, 6, 14, 24)] + [hours[-1]]
-    one_plan = replay.replayed_fact(spark, small, chosen)
-    wh = Warehouse.fresh(spark, "test_replay")
-    jobs.replay_runs(spark, small, wh, chosen)
-    stepwise = wh.read("fact_pitching")
-    assert collections.Counter(map(tuple, one_plan.collect())) == collections.Counter(map(tuple, stepwise.collect()))
+    at_once, stepwise = Warehouse.fresh(spark, "test_at_once"), Warehouse.fresh(spark, "test_stepwise")
+    replay.replay(spark, small, chosen, at_once)
+    jobs.replay_runs(spark, small, stepwise, chosen)
+    for table in ("dim_pitcher", "dim_batter", "dim_game_day", "dim_owner", "fact_pitching"):
+        a, b = (collections.Counter(map(tuple, wh.read(table).collect())) for wh in (at_once, stepwise))
+        assert a == b, table
     # A rerun of the last run adds nothing.
-    before = stepwise.count()
-    jobs.replay_runs(spark, small, wh, chosen[-1:])
-    assert wh.read("fact_pitching").count() == before
+    before = stepwise.read("fact_pitching").count()
+    jobs.replay_runs(spark, small, stepwise, chosen[-1:])
+    assert stepwise.read("fact_pitching").count() == before
 
 
 def test_appended_pitchers_complete_the_candidate_keys(spark, small):

@@ -1,36 +1,114 @@
-from datetime import timedelta
+"""Runs of the warehouse on landings that arrive over time."""
 
-from pyspark.sql import functions as F
+from datetime import datetime, timezone
 
-from pitchmart.functions import parse_hour_label
 from pitchmart.operators import Warehouse
-from pitchmart.plans import jobs
+from pitchmart.plans import build, jobs
 from pitchmart.sources import read_source
 
+USERS = "owner string, email string, username string, createdAt string, updatedAt string, batch_hour string"
+GAMES = ("id string, owner string, date string, firstAttackTeam string, secondAttackTeam string, createdAt string, "
+         "updatedAt string, batch_hour string")
+SITUATIONS = ("id string, gameId string, owner string, title string, inning double, topOrBottom string, outCounts double, "
+              "runner double, firstAttackTeamScore double, secondAttackTeamScore double, pitcher string, throw string, "
+              "batter string, bat string, createdAt string, updatedAt string, batch_hour string")
+SEQUENCES = ("id string, situationId string, owner string, sequence double, strikes double, balls double, "
+             "breakingBall string, pitchResult string, speed double, pitchXPosition double, pitchYPosition double, "
+             "createdAt string, updatedAt string, batch_hour string")
 
-def test_refresh_skips_empty_extracts_and_still_extends_the_warehouse(spark, small, scratch):
-    wh = Warehouse.fresh(spark, "test_refresh")
-    landing = f"{scratch}/landing"
-    start = "20240701_00"
-    jobs.backfill(spark, small, start, landing, wh)
-    users = jobs.full_extract(read_source(spark, small, "users"), "users", start).withColumn("batch_hour", F.lit(start))
-    jobs.extend_warehouse(spark, wh, parse_hour_label(start), users)
-    fact_before = wh.read("fact_pitching").count()
-    raw_games_before = sorted(map(tuple, wh.read("raw_games").collect()))
-
-    # An hour in which no game changed: games is skipped, the rest still load.
-    hour = parse_hour_label(start) + timedelta(hours=1)
-    games = read_source(spark, small, "games")
-    cutoff = (hour - timedelta(hours=1)).strftime("%Y-%m-%dT%H:%M:%S.000Z")
-    changed_games = games.where(F.col("batch_hour") <= "20240701_01").where(F.col("updatedAt") >= cutoff).count()
-    report = jobs.refresh(spark, small, hour, landing, wh)
-    if changed_games == 0:
-        assert "games" in report.skipped
-        assert sorted(map(tuple, wh.read("raw_games").collect())) == raw_games_before
-    assert "users" in report.loaded
-    assert wh.read("fact_pitching").count() >= fact_before
-    assert spark.table("mart_pitching").count() > 0
-    # Running the same hour again adds nothing.
-    again = wh.read("fact_pitching").count()
-    jobs.refresh(spark, small, hour, landing, wh)
-    assert wh.read("fact_pitching").count() == again
+
+# Made-up items of one account.
+def user(hour, email="a@example.com", owner="o"):
+    return (owner, email, "name", f"2024-07-0{hour}T00:00:00Z", f"2024-07-0{hour}T00:00:00Z", f"2024070{hour}_00")
+
+
+def game(id, hour, owner="o"):
+    return (id, owner, "2024-07-01", "A", "B", f"2024-07-0{hour}T00:00:00Z", f"2024-07-0{hour}T00:00:00Z", f"2024070{hour}_00")
+
+
+def situation(id, game_id, hour, pitcher="P", owner="o"):
+    at = f"2024-07-0{hour}T00:00:00Z"
+    return (id, game_id, owner, "t", 1.0, "top", 0.0, 0.0, 0.0, 0.0, pitcher, "left", "Q", "right", at, at, f"2024070{hour}_00")
+
+
+def pitch(id, situation_id, hour, speed=100.0, owner="o"):
+    at = f"2024-07-0{hour}T00:00:00Z"
+    return (id, situation_id, owner, 1.0, 0.0, 0.0, "slider", "ball", speed, 1.0, 1.0, at, at, f"2024070{hour}_00")
+
+
+def run(wh, day, **landed):
+    schemas = {"users": USERS, "games": GAMES, "situations": SITUATIONS, "sequences": SEQUENCES}
+    frames = {n: wh.spark.createDataFrame(rows, schemas[n]) for n, rows in landed.items()}
+    jobs.apply_landings(wh, frames, datetime(2024, 7, day, tzinfo=timezone.utc))
+    return {r.pitching_id: (r.created_at.day, r.speed) for r in wh.read("fact_pitching").collect()}
+
+
+def test_a_pitch_enters_the_fact_when_its_last_parent_lands(spark):
+    wh = Warehouse.fresh(spark, "test_late_parents")
+    fact = run(wh, 1, users=[user(1)], games=[game("g1", 1)], situations=[situation("s1", "g1", 1)],
+               sequences=[pitch("p1", "s1", 1), pitch("p2", "s2", 1)])
+    assert fact == {"p1": (1, 100)}
+    # The plate appearance of p2 lands, but not its game; p1 is corrected, which the fact does not follow.
+    assert run(wh, 2, situations=[situation("s2", "g2", 2, "R")], sequences=[pitch("p1", "s1", 2, 90.0)]) == {"p1": (1, 100)}
+    assert {r.speed for r in wh.read("raw_sequences").where("id = 'p1'").collect()} == {90.0}
+    late = [game("g2", 3)]
+    expected = {"p1": (1, 100), "p2": (3, 100)}
+    assert run(wh, 3, games=late) == expected
+    assert sorted(r.pitcher_name for r in wh.read("dim_pitcher").collect()) == ["P", "R"]
+    # Applying the same landings again changes nothing.
+    assert run(wh, 4, games=late) == expected
+    assert wh.read("dim_pitcher").count() == 2 and wh.read("raw_games").count() == 2
+    # The views can be read from another session.
+    assert spark.newSession().table(wh.qualified("mart_pitching")).count() == 2
+
+
+def test_hourly_runs_take_every_landing_once(spark, small):
+    rows = jobs.hourly_refresh(spark, small).collect()
+    for source in ("users", "games", "situations", "sequences"):
+        taken = sum(r.landed_rows for r in rows if r.table_name == f"raw_{source}")
+        assert taken == read_source(spark, small, source).count()
+    last = max(r.run_hour for r in rows)
+    stored = {r.table_name: r.stored_rows for r in rows if r.run_hour == last}
+    assert stored["fact_pitching"] == build.raw_pitching_event(spark, small).count()
+
+
+def test_checks_report_a_repeated_and_a_missing_key(spark):
+    wh = Warehouse.fresh(spark, "test_checks")
+    run(wh, 1, users=[user(1)], games=[game("g1", 1)], situations=[situation("s1", "g1", 1)], sequences=[pitch("p1", "s1", 1)])
+    t = {n: wh.read(n) for n in ("dim_owner", "dim_pitcher", "dim_batter", "dim_game_day", "fact_pitching")}
+    repeated = t["dim_pitcher"].unionByName(t["dim_pitcher"])
+    missing = t["dim_batter"].selectExpr("CAST(NULL AS STRING) AS batter_key", "owner")
+    b = build.Build({}, t["dim_owner"], wh.read("raw_pitching_event"), repeated, missing, t["dim_game_day"],
+                    t["fact_pitching"], wh.read("mart_pitching"))
+    b.checks = build.run_checks(b)
+    assert build.store_checks(wh, b) == ["not null dim_batter.batter_key", "unique dim_pitcher.pitcher_key"]
+    assert wh.read("check_unique_keys").count() == 1
+
+
+def test_repair_follows_the_rebuild_and_keeps_audit_columns(spark):
+    wh = Warehouse.fresh(spark, "test_repair")
+    run(wh, 1, users=[user(1)], games=[game("g1", 1)], situations=[situation("s1", "g1", 1)],
+        sequences=[pitch(p, "s1", 1) for p in ("same", "drifted", "gone")])
+    stored = wh.read("fact_pitching")
+    rebuilt = stored.where("pitching_id <> 'gone'").selectExpr(
+        "* EXCEPT (speed, created_at)", "IF(pitching_id = 'drifted', NULL, speed) AS speed", "timestamp'2024-08-01' AS created_at"
+    )
+    rebuilt = rebuilt.unionByName(rebuilt.where("pitching_id = 'same'").selectExpr("* EXCEPT (pitching_id)", "'new' AS pitching_id"))
+    repaired = jobs.repaired_fact(stored, rebuilt)
+    got = {r.pitching_id: (r.action, r.speed, r.created_at.month) for r in repaired.collect()}
+    assert got == {"same": ("kept", 100, 7), "drifted": ("repaired", None, 7), "gone": ("kept", 100, 7), "new": ("added", 100, 8)}
+    assert {r.action for r in jobs.repaired_fact(repaired.drop("action"), rebuilt).collect()} == {"kept"}
+
+
+def test_erasure_removes_an_account_from_every_table(spark):
+    wh = Warehouse.fresh(spark, "test_erasure")
+    run(wh, 1, users=[user(1), user(1, owner="x")], games=[game("g1", 1), game("g2", 2, "x")],
+        situations=[situation("s1", "g1", 1), situation("s2", "g2", 2, owner="x")],
+        sequences=[pitch("p1", "s1", 1), pitch("p2", "s2", 2, owner="x"), pitch("p3", "s2", 2, owner="x")])
+    departed = spark.createDataFrame([("x",), ("never stored",)], "owner string")
+    report = {tuple(r) for r in jobs.erase_owners(wh, departed).collect()}
+    assert report == {("x", 1, 1, 2, 1, 1, 1, 2), ("never stored", 0, 0, 0, 0, 0, 0, 0)}
+    for table in ("raw_games", "raw_situations", "raw_sequences", "dim_owner", "dim_pitcher", "dim_batter", "fact_pitching"):
+        assert wh.read(table).count() == 1, table
+    # Loads go on after an erasure.
+    assert set(run(wh, 3, sequences=[pitch("p4", "s1", 3)])) == {"p1", "p4"}
