@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from pitchmart.sources import read_source
 
-# Labelled documents that the model is fitted on at most, and their characters.
+# Labelled documents that are chosen to fit a model on at most, and their characters.
 TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 6_000, 30_000_000
 THRESHOLD = 0.7
 TERMS = 2000
@@ -203,18 +203,14 @@ class ToxicityModel:
 def fit(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (1 or 0) of labelled documents.
 
-    At most 6,000 documents of together about 30 million characters are used,
-    chosen by a hash of their text.  The terms are learned from one half and
-    the context weights from the other, so that these see terms as new texts
-    hold them; then the terms are learned again from all.  Without both toxic
-    and other documents, all scores are those of an empty lexicon.
+    All rows are gathered, so they must be few: ``for_training`` chooses them.
+    The terms are learned from one half and the context weights from the other,
+    so that these see terms as new texts hold them; then the terms are learned
+    again from all.  Without both toxic and other documents, all scores are those
+    of an empty lexicon.
     """
     usable = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
-    n, characters = usable.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
-    part = min(1.0, TRAINING_DOCUMENTS / max(n, 1), TRAINING_CHARACTERS / max(characters, 1))
-    ticket = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    rows = usable.where(ticket < int(part * (1 << 30)) + 1).collect()
-    rows.sort(key=lambda r: r.text)
+    rows = sorted(usable.collect())
     texts, toxic = [r.text for r in rows], [r.toxic for r in rows]
     if len(set(toxic)) < 2:
         return ToxicityModel({}, np.array([0.0] * FEATURES + [-2.0 if not sum(toxic) else 2.0]))
@@ -242,8 +238,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def for_training(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents that are not held out for judging a model."""
-    return docs.select("doc_id", "text").where(~held_out()).join(labels.select("doc_id", "toxic"), "doc_id")
+    """Labelled documents to fit a model on, none of them held out for judging it.
+
+    They are about 6,000 with together 30 million characters at most, chosen by a
+    hash of their ids.  Only ids and lengths are shuffled to choose them; the texts
+    stay where they are read.
+    """
+    lengths = docs.where(~held_out() & F.col("text").isNotNull()).select("doc_id", F.length("text").alias("characters"))
+    usable = lengths.join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id")
+    n, characters = usable.agg(F.count("*"), F.coalesce(F.sum("characters"), F.lit(0))).first()
+    part = min(1.0, TRAINING_DOCUMENTS / max(n, 1), TRAINING_CHARACTERS / max(characters, 1))
+    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    chosen = usable.where(ticket < int(part * (1 << 30)) + 1).select("doc_id", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def held_out():
