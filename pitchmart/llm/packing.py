@@ -70,10 +70,11 @@ class WordTokenizer:
         self.bounds = np.zeros(1 << 16, dtype=np.int64)
         self.pool = np.zeros(1 << 18, dtype=np.uint32)
 
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        order = sorted(range(len(texts)), key=lambda i: texts[i].isascii() and texts[i].isalpha())
-        hashes, texts = [hashes[i] for i in order], [texts[i] for i in order]
-        plain = sum(t.isascii() and t.isalpha() for t in texts)
+    def _learn(self, hashes: list[int], texts: list[str]) -> np.ndarray:
+        """Tokenize new words; returns the place of each."""
+        letters = np.array([t.isascii() and t.isalpha() for t in texts])
+        order = np.argsort(letters, kind="stable")
+        plain, texts = int(letters.sum()), [texts[i] for i in order.tolist()]
         encode = lambda by, some: [e.ids for e in by.encode_batch_fast(some, add_special_tokens=False)]
         found = encode(self.tokenizer, texts[: len(texts) - plain]) + encode(self.letters, texts[len(texts) - plain :])
         known = len(self.place)
@@ -84,26 +85,32 @@ class WordTokenizer:
             self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
         self.pool[self.bounds[known] : ends[-1]] = np.fromiter(chain.from_iterable(found), dtype=np.uint32)
         self.bounds[known + 1 : known + 1 + len(found)] = ends
-        self.place.update(zip(hashes, range(known, known + len(found)), strict=True))
+        places = np.empty(len(found), dtype=np.int64)
+        places[order] = np.arange(known, known + len(found))
+        self.place.update(zip(hashes, places.tolist(), strict=True))
+        return places
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, an end id after each, and how many lie before each text."""
         data = words.lower_ascii(data)
         starts, ends, before = words.word_spans(data, bounds, _BLANKS)
         # Marks after a letter are words of their own, so a word is the same before a comma.
-        cut = np.setdiff1d(np.flatnonzero(_LETTERS[data[:-1]] & _MARKS[data[1:]]) + 1, bounds)
+        marks = _LETTERS[data[:-1]] & _MARKS[data[1:]]
+        marks[bounds[(bounds > 0) & (bounds < len(data))] - 1] = False
+        cut = np.flatnonzero(marks) + 1
         starts, ends = np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
         before = np.searchsorted(starts, bounds)
         hashes, first, which = np.unique(words.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.place) > REMEMBERED_WORDS:
             self._forget()
-        keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.place]
-        if new:
+        known = self.place.get
+        at = np.array([known(h, -1) for h in hashes.tolist()], dtype=np.int64)
+        new = np.flatnonzero(at < 0)
+        if len(new):
             raw = data.tobytes()
             spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
-            self._learn([keys[i] for i in new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
-        at = np.array([self.place[h] for h in keys], dtype=np.int64)[which]
+            at[new] = self._learn(hashes[new].tolist(), [raw[a:b].decode("utf-8", "replace") for a, b in spans])
+        at = at[which]
         begin, length = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
         done = np.concatenate(([0], np.cumsum(length)))
         text = np.repeat(np.arange(len(before) - 1), np.diff(before))
