@@ -154,7 +154,7 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np
     if not len(out):
         return out, before
     rolled = np.zeros(len(words), dtype=np.uint64)
-    for k in range(width):
+    for k in range(min(width, len(words))):
         rolled[: len(words) - k] = rolled[: len(words) - k] * _WORD_BASE + words[k:]
     where = np.arange(before[-1]) - np.repeat(before[:-1] - first[:-1], n)
     out = rolled[where]
