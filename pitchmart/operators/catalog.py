@@ -18,7 +18,11 @@ import os
 import re
 import time
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,6 +43,30 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or base
 
 
+@contextmanager
+def replacing_partitions(spark: SparkSession) -> Iterator[None]:
+    """While this holds, an overwriting insert replaces only the partitions it has rows for.
+
+    Hold it around jobs that write several tables at once: the setting belongs to
+    the session, so one of them must not end it for the others.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
+    """Run steps that write different tables at the same time; the first failure is raised."""
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool, replacing_partitions(spark):
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
+
+
 def raw_table_name(source_name: str) -> str:
     """``raw_<name>``, with every character outside [a-zA-Z0-9_] made '_'."""
     return "raw_" + re.sub(r"[^a-zA-Z0-9_]", "_", source_name)
@@ -103,15 +131,10 @@ class Warehouse:
         staged = self.scratch_path(f"{name}_{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:6]}")
         columns = self.read_all(name).columns
         df.select(*columns).write.parquet(staged)
-        conf_key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(conf_key)
-        self.spark.conf.set(conf_key, "dynamic")
-        try:
-            hidden = [c for c in columns if c.startswith("_")]
-            rows = self.spark.read.schema(self.read_all(name).schema).parquet(staged).select(*columns)
+        hidden = [c for c in columns if c.startswith("_")]
+        rows = self.spark.read.schema(self.read_all(name).schema).parquet(staged).select(*columns)
+        with replacing_partitions(self.spark):
             rows.hint("rebalance", *hidden).write.insertInto(self.qualified(name), overwrite=True)
-        finally:
-            self.spark.conf.set(conf_key, previous)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
 
@@ -145,10 +168,12 @@ class Warehouse:
             self.tag(name, layer)
         return self.read(name)
 
-    def append(self, df: DataFrame, name: str, layer: str | None = None) -> DataFrame:
+    def append(
+        self, df: DataFrame, name: str, layer: str | None = None, partition_by: list[str] | None = None
+    ) -> DataFrame:
         """Append rows; the first append creates the table."""
         if not self.exists(name):
-            return self.create(df, name, layer)
+            return self.create(df, name, layer, partition_by)
         current = self.read_all(name)
         df.select(*current.columns).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
@@ -170,5 +195,11 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ('layer' = '{layer}') AS {query}")
         return self.spark.table(self.qualified(name))
 
+    def staged(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` to this warehouse's scratch area and read it back."""
+        path = self.scratch_path(f"{name}_{uuid.uuid4().hex[:12]}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def scratch_path(self, name: str) -> str:
         return os.path.join(self.location, "_scratch", name)

@@ -10,19 +10,29 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchmart.functions import format_hour_label, parse_hour_label
-from pitchmart.operators.catalog import Warehouse, raw_table_name
+from pitchmart.operators.catalog import Warehouse, raw_table_name, side_by_side
 from pitchmart.operators.checks import row_count, union_all
 from pitchmart.operators.cleanse import align_schema, drop_excluded, mask_email
 from pitchmart.operators.incremental import new_keys, newest_per_key
+from pitchmart.operators.places import OWN, PARENT, in_partitions
 from pitchmart.plans import seeds as seedmod
 from pitchmart.plans import warehouse as wm
 from pitchmart.plans.build import STAGING, lazy_build, stored_build
-from pitchmart.plans.raw import KEYED_SOURCES, RAW, keyed_raw_rows, upsert_keyed_rows, users_raw_rows
+from pitchmart.plans.raw import (
+    CREATED_DAY,
+    KEYED_SOURCES,
+    RAW,
+    keyed_raw_rows,
+    raw_places,
+    upsert_keyed_rows,
+    users_raw_rows,
+)
 from pitchmart.plans.replay import replay
 from pitchmart.plans.views import publish_events, publish_mart
 from pitchmart.sources.landing import export_hour, read_json_batch
@@ -124,14 +134,29 @@ def raw_backfill(spark: SparkSession, root: str, hour: str = "20240701_00") -> D
 # Hourly refresh
 
 
-def changed_plate_appearances(pas: DataFrame, landed: dict[str, DataFrame]) -> DataFrame:
-    """Plate appearances that landed rows bear on: their own, their pitches' or their game's."""
-    ids = [landed[n].select(F.col(c).alias("situation_id")) for n, c in (("situations", "id"), ("sequences", "situationId"))
-           if n in landed]
-    frames = [pas.join(union_all(ids).distinct(), "situation_id", "left_semi")] if ids else []
+def affected_items(wh: Warehouse, landed: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Plate appearances that landed rows bear on (their own, their pitches' or their game's), and their pitches.
+
+    Only the creation days that hold these items or their games are read from the
+    raw tables.  Pitches keep their hidden creation day.
+    """
+    places = {n: raw_places(wh, raw_table_name(n)) for n in KEYED_SOURCES}
+    own = [landed[n].select(F.col(c).alias("id")) for n, c in (("situations", "id"), ("sequences", "situationId")) if n in landed]
+    near = [(rows, "id", OWN) for rows in own]
+    bears = F.lit(False)
+    if "games" in landed:
+        near.append((landed["games"], "id", PARENT))
+    situations = places["situations"].rows_near(*near)
+    if own:
+        ids = union_all(own).distinct().select("id", F.lit(True).alias("_own"))
+        situations, bears = situations.join(ids, "id", "left"), bears | F.col("_own").isNotNull()
     if "games" in landed:
-        frames.append(pas.join(landed["games"].select(F.col("id").alias("game_id")).distinct(), "game_id", "left_semi"))
-    return union_all(frames).dropDuplicates(["situation_id"]) if frames else pas.limit(0)
+        games = landed["games"].select(F.col("id").alias("gameId"), F.lit(True).alias("_game")).distinct()
+        situations, bears = situations.join(games, "gameId", "left"), bears | F.col("_game").isNotNull()
+    situations = wh.staged(situations.where(bears).drop("_own", "_game"), "affected")
+    pas = wm.plate_appearances(places["games"].rows_near((situations, "gameId", OWN)), situations)
+    pitches = places["sequences"].rows_near((situations, "id", PARENT))
+    return pas, pitches.join(situations.select(F.col("id").alias("situationId")), "situationId", "left_semi")
 
 
 def extend_warehouse(wh: Warehouse, as_of: datetime, landed: dict[str, DataFrame]) -> None:
@@ -142,39 +167,45 @@ def extend_warehouse(wh: Warehouse, as_of: datetime, landed: dict[str, DataFrame
     dimensions gain rows with unseen keys; the fact gains the pitches not stored
     yet whose plate appearance and game are there, with keys looked up now.  An
     unseen key or pitch can only come from a plate appearance that a landed row
-    bears on, so after the first build only those are looked at.
+    bears on, so after the first build only those are looked at.  The fact is
+    partitioned like the raw pitches, so stored pitches are sought on their days.
     """
     spark = wh.spark
-    seeds = {
-        name: wh.read(name) if wh.exists(name) else wh.create(build(spark), name, layer=STAGING)
-        for name, build in seedmod.SEEDS.items()
-    }
+    missing = [name for name in seedmod.SEEDS if not wh.exists(name)]
+    side_by_side(spark, [partial(wh.create, seedmod.SEEDS[name](spark), name, STAGING) for name in missing])
+    seeds = {name: wh.read(name) for name in seedmod.SEEDS}
     if not wh.exists("dim_owner"):
         wh.create(wm.empty_owner_history(spark), "dim_owner", layer=STAGING)
     if "users" in landed:
         wh.rewrite(wm.snapshot_owners(wh.read("dim_owner"), wm.owner_snapshots(landed["users"])), "dim_owner")
     if not all(wh.exists(raw_table_name(n)) for n in KEYED_SOURCES):
         return
-    games, situations, sequences = (wh.read(raw_table_name(n)) for n in KEYED_SOURCES)
-    stored = {n: wh.read(n) if wh.exists(n) else None for n in (*GROWING_DIMENSIONS, "fact_pitching")}
-    if stored["fact_pitching"] is None:
+    stored = {n: wh.read(n) if wh.exists(n) else None for n in GROWING_DIMENSIONS}
+    first = not wh.exists("fact_pitching")
+    if first:
+        games, situations, sequences = (wh.read_all(raw_table_name(n)) for n in KEYED_SOURCES)
         pas = wm.plate_appearances(games, situations)
+    elif landed.keys() & set(KEYED_SOURCES):
+        pas, sequences = affected_items(wh, landed)
+        sequences = wh.staged(sequences, "pitches")
     else:
-        pas = changed_plate_appearances(wm.plate_appearances(games, situations), landed)
-        path = wh.scratch_path(f"changed_{format_hour_label(as_of)}_{uuid.uuid4().hex[:6]}")
-        pas.write.parquet(path)
-        pas = spark.read.parquet(path)
-        sequences = sequences.join(pas.select(F.col("situation_id").alias("situationId")), "situationId", "left_semi")
-    pitched = pas.join(sequences.select(F.col("situationId").alias("situation_id")).distinct(), "situation_id", "left_semi")
-    for name, make in GROWING_DIMENSIONS.items():
-        wh.append(make(pitched, as_of, stored[name]), name, layer=STAGING)
+        return
+    pas = pas.join(sequences.select(F.col("situationId").alias("situation_id")).distinct(), "situation_id", "left_semi")
+    pas = wh.staged(pas, "plate_appearances")
+    side_by_side(spark, [
+        partial(wh.append, make(pas, as_of, stored[name]), name, STAGING) for name, make in GROWING_DIMENSIONS.items()
+    ])
     dims = wm.Dimensions.with_seeds(spark, *(wh.read(n) for n in GROWING_DIMENSIONS), wh.read("dim_owner"), seeds)
-    pitches = wm.pitch_rows(sequences)
-    if stored["fact_pitching"] is not None:
-        pitches = new_keys(pitches, stored["fact_pitching"].select(F.col("pitching_id").alias("id")), "id")
-    wh.append(wm.fact_rows(pitches, pas, dims, as_of), "fact_pitching", layer=STAGING)
-    publish_events(wh)
-    publish_mart(wh)
+    pitches = wm.pitch_rows(sequences, CREATED_DAY)
+    if not first:
+        fact = wh.read_all("fact_pitching")
+        if CREATED_DAY in fact.columns:
+            fact = in_partitions(fact, CREATED_DAY, [r[0] for r in sequences.select(CREATED_DAY).distinct().collect()])
+        pitches = new_keys(pitches, fact.select(F.col("pitching_id").alias("id")), "id")
+    wh.append(wm.fact_rows(pitches, pas, dims, as_of, CREATED_DAY), "fact_pitching", STAGING, [CREATED_DAY])
+    if first:
+        publish_events(wh)
+        publish_mart(wh)
 
 
 def apply_landings(wh: Warehouse, landed: dict[str, DataFrame], as_of: datetime) -> None:
@@ -183,11 +214,14 @@ def apply_landings(wh: Warehouse, landed: dict[str, DataFrame], as_of: datetime)
     Sources without landings are left out of ``landed``; their raw tables stay as
     they are.  Applying the same landings again changes no stored row.
     """
-    for name, rows in landed.items():
+
+    def load(name: str, rows: DataFrame) -> None:
         if name in KEYED_SOURCES:
             upsert_keyed_rows(wh, raw_table_name(name), keyed_raw_rows(rows))
         else:
             wh.rewrite(users_raw_rows(rows), raw_table_name(name), layer=RAW)
+
+    side_by_side(wh.spark, [partial(load, name, rows) for name, rows in landed.items()])
     extend_warehouse(wh, as_of, landed)
 
 
@@ -369,7 +403,7 @@ def erase_owners(wh: Warehouse, departed: DataFrame) -> DataFrame:
     for table, column in owned.values():
         rows = wh.read_all(table)
         wh.rewrite(rows.join(report.select(F.col("owner").alias(column)), column, "left_anti"), table)
-    wh.rewrite(wh.read("fact_pitching").join(pitches, "pitching_id", "left_anti"), "fact_pitching")
+    wh.rewrite(wh.read_all("fact_pitching").join(pitches, "pitching_id", "left_anti"), "fact_pitching")
     return report
 
 

@@ -18,6 +18,7 @@ from pitchmart.functions import iso_instant, utc_day_label
 from pitchmart.operators.catalog import Warehouse, raw_table_name
 from pitchmart.operators.cleanse import drop_excluded, mask_email
 from pitchmart.operators.incremental import newest_per_key, upsert_partitions
+from pitchmart.operators.places import Places
 from pitchmart.sources.tables import BATCH_COLUMN, batches_through, read_source
 
 KEYED_SOURCES = ("games", "situations", "sequences")
@@ -44,11 +45,26 @@ def store_keyed_rows(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return wh.create(rows, name, layer=RAW, partition_by=[CREATED_DAY])
 
 
+# The column of a raw table that names the item its rows belong to.
+PARENT_COLUMNS = {"raw_situations": "gameId", "raw_sequences": "situationId"}
+
+
+def raw_places(wh: Warehouse, name: str, key: str = "id") -> Places:
+    """Index of the creation days in which a keyed raw table holds its items."""
+    return Places(wh, name, CREATED_DAY, key, PARENT_COLUMNS.get(name))
+
+
 def upsert_keyed_rows(wh: Warehouse, name: str, rows: DataFrame, key: str = "id") -> DataFrame:
-    """Create or upsert a keyed raw table, rewriting only the days a batch touches."""
+    """Create or upsert a keyed raw table, reading and rewriting only the days a batch touches."""
     if not wh.exists(name):
         return store_keyed_rows(wh, name, newest_per_key(rows, key))
-    return wh.replace_partitions(upsert_partitions(wh.read_all(name), rows, CREATED_DAY, created_day, key), name)
+    places = raw_places(wh, name, key)
+    rows = wh.staged(newest_per_key(rows, key), f"{name}_batch")
+    days = places.locate(rows, key).select("place").union(rows.select(created_day(rows))).distinct()
+    days = [r.place for r in days.collect()]
+    wh.replace_partitions(upsert_partitions(places.partitions(days), rows, CREATED_DAY, created_day, key), name)
+    places.add(places.partitions(days).join(rows.select(key), key, "left_semi"))
+    return wh.read(name)
 
 
 def keyed_raw_rows(landed: DataFrame, key: str = "id") -> DataFrame:

@@ -400,16 +400,17 @@ def pitch_keys(pitches: DataFrame, dims: Dimensions) -> DataFrame:
     return lookup_pitch_number(x, dims.numbers)
 
 
-def fact_rows(pitches: DataFrame, pas: DataFrame, dims: Dimensions, as_of: datetime) -> DataFrame:
+def fact_rows(pitches: DataFrame, pas: DataFrame, dims: Dimensions, as_of: datetime, *extra: str) -> DataFrame:
     """Fact rows for ``pitches`` (typed by :func:`pitch_rows`) that have a game.
 
     ``pas`` are the plate appearances from :func:`plate_appearances`.  One row
     per pitch; the pitch table is shuffled once, to meet its plate appearance.
+    Columns of ``pitches`` named in ``extra`` are kept.
     """
     keyed = pitch_keys(pitches, dims).join(situation_keys(pas, dims), on="situation_id", how="inner")
     out = keyed.select(F.col("id").alias("pitching_id"), *FACT_KEYS, "speed", "pitch_x_position",
-                       "pitch_y_position", "title")
-    return with_audit(out, as_of, MODEL_AUTHOR, updates=False).drop("is_missing").select(*FACT_COLUMNS)
+                       "pitch_y_position", "title", *extra)
+    return with_audit(out, as_of, MODEL_AUTHOR, updates=False).drop("is_missing").select(*FACT_COLUMNS, *extra)
 
 
 def fact_pitching(
