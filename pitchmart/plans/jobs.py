@@ -9,6 +9,7 @@ job that stops part-way can simply run again.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -34,6 +35,7 @@ from pitchmart.plans.raw import (
     users_raw_rows,
 )
 from pitchmart.plans.replay import replay
+from pitchmart.plans.stored_checks import StoredChecks
 from pitchmart.plans.views import publish_events, publish_mart
 from pitchmart.sources.landing import export_hour, read_json_batch
 from pitchmart.sources.tables import (
@@ -134,6 +136,17 @@ def raw_backfill(spark: SparkSession, root: str, hour: str = "20240701_00") -> D
 # Hourly refresh
 
 
+@dataclass
+class Changes:
+    """What one run of the warehouse did: rows it added, and the days whose pitches it may have changed.
+
+    ``days`` is ``None`` when that may be any day.
+    """
+
+    added: dict[str, DataFrame]
+    days: list[str | None] | None
+
+
 def affected_items(wh: Warehouse, landed: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Plate appearances that landed rows bear on (their own, their pitches' or their game's), and their pitches.
 
@@ -159,7 +172,19 @@ def affected_items(wh: Warehouse, landed: dict[str, DataFrame]) -> tuple[DataFra
     return pas, pitches.join(situations.select(F.col("id").alias("situationId")), "situationId", "left_semi")
 
 
-def extend_warehouse(wh: Warehouse, as_of: datetime, landed: dict[str, DataFrame]) -> None:
+def append_rows(
+    wh: Warehouse, rows: DataFrame, name: str, added: dict[str, DataFrame], partition_by: list[str] | None = None
+) -> None:
+    """Append rows to a staging table and note in ``added`` which ones they were."""
+    if wh.exists(name):
+        added[name] = wh.staged(rows, name)
+        wh.append(added[name], name)
+    else:
+        wh.create(rows, name, STAGING, partition_by)
+        added[name] = wh.read_all(name)
+
+
+def extend_warehouse(wh: Warehouse, as_of: datetime, landed: dict[str, DataFrame]) -> Changes:
     """Extend the stored dimensions and fact at ``as_of`` by what ``landed`` brought.
 
     The raw tables must hold those rows already.  Seeds are written once; the
@@ -179,7 +204,7 @@ def extend_warehouse(wh: Warehouse, as_of: datetime, landed: dict[str, DataFrame
     if "users" in landed:
         wh.rewrite(wm.snapshot_owners(wh.read("dim_owner"), wm.owner_snapshots(landed["users"])), "dim_owner")
     if not all(wh.exists(raw_table_name(n)) for n in KEYED_SOURCES):
-        return
+        return Changes({}, [])
     stored = {n: wh.read(n) if wh.exists(n) else None for n in GROWING_DIMENSIONS}
     first = not wh.exists("fact_pitching")
     if first:
@@ -189,26 +214,32 @@ def extend_warehouse(wh: Warehouse, as_of: datetime, landed: dict[str, DataFrame
         pas, sequences = affected_items(wh, landed)
         sequences = wh.staged(sequences, "pitches")
     else:
-        return
+        return Changes({}, [])
     pas = pas.join(sequences.select(F.col("situationId").alias("situation_id")).distinct(), "situation_id", "left_semi")
-    pas = wh.staged(pas, "plate_appearances")
+    pas, added = wh.staged(pas, "plate_appearances"), {}
     side_by_side(spark, [
-        partial(wh.append, make(pas, as_of, stored[name]), name, STAGING) for name, make in GROWING_DIMENSIONS.items()
+        partial(append_rows, wh, make(pas, as_of, stored[name]), name, added) for name, make in GROWING_DIMENSIONS.items()
     ])
     dims = wm.Dimensions.with_seeds(spark, *(wh.read(n) for n in GROWING_DIMENSIONS), wh.read("dim_owner"), seeds)
-    pitches = wm.pitch_rows(sequences, CREATED_DAY)
+    pitches, days = wm.pitch_rows(sequences, CREATED_DAY), None
     if not first:
         fact = wh.read_all("fact_pitching")
+        touched = sequences.select(CREATED_DAY)
+        if "sequences" in landed:
+            # A corrected pitch may have left its plate appearance for one that is not there.
+            touched = touched.union(raw_places(wh, "raw_sequences").locate(landed["sequences"], "id").select("place"))
+        days = [r[0] for r in touched.distinct().collect()]
         if CREATED_DAY in fact.columns:
-            fact = in_partitions(fact, CREATED_DAY, [r[0] for r in sequences.select(CREATED_DAY).distinct().collect()])
+            fact = in_partitions(fact, CREATED_DAY, days)
         pitches = new_keys(pitches, fact.select(F.col("pitching_id").alias("id")), "id")
-    wh.append(wm.fact_rows(pitches, pas, dims, as_of, CREATED_DAY), "fact_pitching", STAGING, [CREATED_DAY])
+    append_rows(wh, wm.fact_rows(pitches, pas, dims, as_of, CREATED_DAY), "fact_pitching", added, [CREATED_DAY])
     if first:
         publish_events(wh)
         publish_mart(wh)
+    return Changes(added, days)
 
 
-def apply_landings(wh: Warehouse, landed: dict[str, DataFrame], as_of: datetime) -> None:
+def apply_landings(wh: Warehouse, landed: dict[str, DataFrame], as_of: datetime) -> Changes:
     """One run of the warehouse: load landed rows (with ``batch_hour``) of any sources, then extend it.
 
     Sources without landings are left out of ``landed``; their raw tables stay as
@@ -222,16 +253,17 @@ def apply_landings(wh: Warehouse, landed: dict[str, DataFrame], as_of: datetime)
             wh.rewrite(users_raw_rows(rows), raw_table_name(name), layer=RAW)
 
     side_by_side(wh.spark, [partial(load, name, rows) for name, rows in landed.items()])
-    extend_warehouse(wh, as_of, landed)
+    return extend_warehouse(wh, as_of, landed)
 
 
 def refresh(
     spark: SparkSession, root: str, wh: Warehouse, landing: str, after: str | None, hour: str
-) -> dict[str, int]:
+) -> tuple[dict[str, int], Changes]:
     """One scheduled run at ``hour``: take each source's batches since the run at ``after``.
 
     Each extract is landed as JSON, loaded, and the warehouse extended.  A source
-    without new rows is skipped, and stops nothing else.  Returns the rows taken.
+    without new rows is skipped, and stops nothing else.  Returns the rows taken and
+    what the run changed.
     """
     taken, landed = {}, {}
     for name in SOURCES:
@@ -239,8 +271,7 @@ def refresh(
         taken[name] = extract.count()
         if taken[name]:
             landed[name] = land(extract, landing, name, hour)
-    apply_landings(wh, landed, parse_hour_label(hour))
-    return taken
+    return taken, apply_landings(wh, landed, parse_hour_label(hour))
 
 
 def busy_run_hours(spark: SparkSession, root: str) -> list[str]:
@@ -265,7 +296,7 @@ def hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
     landing = wh.scratch_path("landing")
     after = None
     for hour in busy_run_hours(spark, root):
-        taken = refresh(spark, root, wh, landing, after, hour)
+        taken, _ = refresh(spark, root, wh, landing, after, hour)
         counts = [
             row_count(wh.read(t)).select(
                 F.lit(hour).alias("run_hour"), F.lit(t).alias("table_name"),
@@ -281,6 +312,18 @@ def hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("refresh_log")
 
 
+def refresh_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Run the hourly job through the same hours, with the nine data checks after every run."""
+    wh = Warehouse.fresh(spark, "refresh_checks")
+    landing, after = wh.scratch_path("landing"), None
+    checks = StoredChecks(wh)
+    for hour in busy_run_hours(spark, root):
+        _, changes = refresh(spark, root, wh, landing, after, hour)
+        checks.after_run(hour, changes.added, changes.days)
+        after = hour
+    return checks.results()
+
+
 # ---------------------------------------------------------------------------
 # Weekly replay of the warehouse
 

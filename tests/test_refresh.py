@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 from pitchmart.operators import Warehouse
 from pitchmart.plans import build, jobs
+from pitchmart.plans.stored_checks import StoredChecks
 from pitchmart.sources import read_source
 
 USERS = "owner string, email string, username string, createdAt string, updatedAt string, batch_hour string"
@@ -36,10 +37,14 @@ def pitch(id, situation_id, hour, speed=100.0, owner="o"):
     return (id, situation_id, owner, 1.0, 0.0, 0.0, "slider", "ball", speed, 1.0, 1.0, at, at, f"2024070{hour}_00")
 
 
-def run(wh, day, **landed):
+def apply(wh, day, **landed):
     schemas = {"users": USERS, "games": GAMES, "situations": SITUATIONS, "sequences": SEQUENCES}
     frames = {n: wh.spark.createDataFrame(rows, schemas[n]) for n, rows in landed.items()}
-    jobs.apply_landings(wh, frames, datetime(2024, 7, day, tzinfo=timezone.utc))
+    return jobs.apply_landings(wh, frames, datetime(2024, 7, day, tzinfo=timezone.utc))
+
+
+def run(wh, day, **landed):
+    apply(wh, day, **landed)
     return {r.pitching_id: (r.created_at.day, r.speed) for r in wh.read("fact_pitching").collect()}
 
 
@@ -112,3 +117,54 @@ def test_erasure_removes_an_account_from_every_table(spark):
         assert wh.read(table).count() == 1, table
     # Loads go on after an erasure.
     assert set(run(wh, 3, sequences=[pitch("p4", "s1", 3)])) == {"p1", "p4"}
+
+
+def check(checks, hour, changes):
+    """Targets that failed after a run, with their failures."""
+    rows = checks.after_run(hour, changes.added, changes.days).collect()
+    assert len(rows) == 9 and all(r.passed == (r.failures == 0) for r in rows)
+    return {(r.check_type, r.target.split(".")[0]): r.failures for r in rows if not r.passed}
+
+
+def test_checks_after_each_run_see_everything_stored(spark):
+    wh = Warehouse.fresh(spark, "test_stored_checks")
+    checks = StoredChecks(wh)
+    first = apply(wh, 1, users=[user(1)], games=[game("g1", 1)], situations=[situation("s1", "g1", 1)],
+                  sequences=[pitch(f"p{k}", "s1", 1) for k in range(4)])
+    assert check(checks, "20240701_00", first) == {}
+    later = apply(wh, 2, sequences=[pitch("p9", "s1", 2)])
+    # A fault of the job: one pitch is stored twice, and two batters have no key.
+    again = wh.read_all("fact_pitching").where("pitching_id = 'p1'")
+    nameless = wh.read("dim_batter").selectExpr("* EXCEPT (batter_key)", "CAST(NULL AS STRING) AS batter_key")
+    planted = {"fact_pitching": wh.staged(again, "again"), "dim_batter": wh.staged(nameless.union(nameless), "nameless")}
+    for table, rows in planted.items():
+        wh.append(rows, table)
+        later.added[table] = later.added[table].unionByName(rows)
+    found = {("unique", "fact_pitching"): 1, ("not_null", "dim_batter"): 2}
+    assert check(checks, "20240702_00", later) == found
+    repeated = wh.read("check_findings").where("kind = 'unique'").collect()
+    assert [(r.run_hour, r.value, r.amount) for r in repeated] == [("20240702_00", "p1", 2)]
+    # Later runs still report it, and checking a run again changes nothing.
+    third = apply(wh, 3, sequences=[pitch("p10", "s1", 3)])
+    assert check(checks, "20240703_00", third) == check(checks, "20240703_00", third) == found
+    assert checks.results().count() == 27
+
+
+def test_completeness_follows_the_raw_tables(spark):
+    wh = Warehouse.fresh(spark, "test_stored_completeness")
+    checks = StoredChecks(wh)
+    events = lambda: sum(r.amount for r in checks._latest_events().collect())
+    # The pitcher of s2 has no name, so the mart leaves these pitches out.
+    start = apply(wh, 1, users=[user(1)], games=[game("g1", 1)],
+                  situations=[situation("s1", "g1", 1), situation("s2", "g1", 1, pitcher=None)],
+                  sequences=[pitch(f"p{k}", "s1", 1) for k in range(4)] + [pitch("q1", "s2", 1), pitch("q2", "s2", 2)])
+    assert check(checks, "20240701_00", start) == {("completeness", "mart_pitching"): 1}
+    assert events() == wh.read("raw_pitching_event").count() == 6
+    # Corrections move one of them to a plate appearance that does not exist: 4 of 5 are enough.
+    moved = apply(wh, 2, sequences=[pitch("q1", "gone", 1)])
+    assert check(checks, "20240702_00", moved) == {}
+    assert events() == wh.read("raw_pitching_event").count() == 5
+    # The plate appearance of all named pitches loses its game.
+    lost = apply(wh, 3, situations=[situation("s1", "no game", 1)])
+    assert check(checks, "20240703_00", lost) == {}
+    assert events() == wh.read("raw_pitching_event").count() == 1
