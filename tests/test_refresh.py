@@ -135,7 +135,9 @@ def test_checks_after_each_run_see_everything_stored(spark):
     later = apply(wh, 2, sequences=[pitch("p9", "s1", 2)])
     # A fault of the job: one pitch is stored twice, and two batters have no key.
     again = wh.read_all("fact_pitching").where("pitching_id = 'p1'")
-    nameless = wh.read("dim_batter").selectExpr("* EXCEPT (batter_key)", "CAST(NULL AS STRING) AS batter_key")
+    nameless = wh.read("dim_batter").selectExpr(
+        "* EXCEPT (batter_key, batter_name)", "CAST(NULL AS STRING) AS batter_key", "'other' AS batter_name"
+    )
     planted = {"fact_pitching": wh.staged(again, "again"), "dim_batter": wh.staged(nameless.union(nameless), "nameless")}
     for table, rows in planted.items():
         wh.append(rows, table)
