@@ -102,6 +102,11 @@ class Warehouse:
         hidden = [c for c in df.columns if c.startswith("_")]
         return df.drop(*hidden) if hidden else df
 
+    def folder(self, name: str) -> str:
+        """Where the table's files lie now; appended files join them there."""
+        rows = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(name)}").where("col_name = 'Location'")
+        return rows.first().data_type
+
     def _new_version_path(self, name: str) -> str:
         stamp = f"v{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:6]}"
         return os.path.join(self.location, name, stamp)
