@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from pitchmart.sources import read_source
 
@@ -30,3 +32,20 @@ def test_emptied_documents_go(spark, documents):
         4: ("", 0),
         5: (None, None),
     }
+
+
+def test_columns_that_steps_use_come_back_unchanged(spark, documents, monkeypatch):
+    texts = ["one\ntwo\nthree\nfour", "one\ntwo\nthree", "new\none\ntwo\nthree"]
+    docs = documents(list(enumerate(texts))).selectExpr("*", "'kept' AS score", "'kept' AS removed_lines", "'kept' AS row_id")
+    cut = corpus_pipeline.without_repeated_lines(spark, docs, "")
+    monkeypatch.setattr(corpus_pipeline.toxicity, "fit", lambda rows: None)
+    monkeypatch.setattr(corpus_pipeline.toxicity, "for_training", lambda docs, labels: None)
+    monkeypatch.setattr(corpus_pipeline, "read_source", lambda *_: None)
+    score = lambda docs, model: docs.drop("score").withColumn("score", F.when(F.col("doc_id") == 2, 0.9).otherwise(0.1))
+    monkeypatch.setattr(corpus_pipeline.toxicity, "score_toxicity", score)
+    calm = corpus_pipeline.without_toxic(spark, docs, "")
+    for got, expected in ((cut, {0: texts[0], 2: "new"}), (calm, {0: texts[0], 1: texts[1]})):
+        assert got.columns == docs.columns
+        rows = got.collect()
+        assert {r.doc_id: r.text for r in rows} == expected
+        assert {(r.score, r.removed_lines, r.row_id) for r in rows} == {("kept", "kept", "kept")}
