@@ -65,7 +65,9 @@ def drop_repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame
     lines = lambda starts: F.flatten(F.transform(starts, lambda s: F.sequence(s, s + width - 1)))
     gone = F.array_except(lines("later"), lines("first"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
-    joined = docs.join(repeated_windows(docs, width), "row_id", "left").withColumn("gone", F.coalesce(gone, F.array().cast("array<int>")))
+    # Texts are shuffled once, inside their documents.
+    joined = docs.drop("text").join(repeated_windows(docs, width), "row_id", "left").withColumn("text", F.col("doc.text"))
+    joined = joined.withColumn("gone", F.coalesce(gone, F.array().cast("array<int>")))
     text = F.when(F.size("gone") == 0, F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
     return joined.select(*[text if c == "text" else F.col(f"doc.`{c}`") for c in columns], F.size("gone").alias("removed_lines"))
 
