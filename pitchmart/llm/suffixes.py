@@ -251,7 +251,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = (
         seeds.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least <> most").select("seed")
     )
-    places = seeds.join(shared, "seed").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(*_PLACE))).alias("places"))
+    # Written first, so that the join with a very common seed can be split over tasks.
+    places = seeds.join(stored(shared, "shared"), "seed").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(*_PLACE))).alias("places"))
     # Places grow with the documents, so the texts always meet them by a merge join.
     suffixes = stored(docs.join(places.hint("merge"), "doc_id").mapInArrow(_suffixes, _SUFFIX), "suffixes")
     order = ["after", "doc_id", "at"]
@@ -260,7 +261,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     crowded = compared.where("after IS NOT NULL").select("doc_id", *_PLACE, "after", "ahead")
     passages = crowded.mapInArrow(_passages, "doc_id long, start int, passage long")
     holders = passages.groupBy("passage").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least <> most")
-    counted = passages.join(holders, "passage").select("doc_id", "start", (F.col("start") + PASSAGE_WORDS).alias("stop"), "least", "most")
+    counted = passages.join(stored(holders, "holders"), "passage").select("doc_id", "start", (F.col("start") + PASSAGE_WORDS).alias("stop"), "least", "most")
     # A smaller id decides, if there is one.
     other = F.when(F.col("least") < F.col("doc_id"), F.col("least")).otherwise(F.col("most"))
     return (
