@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchmart.functions import game_date, ratio
+from pitchmart.functions import game_date, iso_instant, ratio
 from pitchmart.plans import build as B
 from pitchmart.plans import warehouse as wm
 from pitchmart.plans.raw import RawTables
@@ -254,6 +254,63 @@ def batter_whiff_rates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def line_score(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and score of the batting team in every half inning of each game.
+
+    Scores are noted before a plate appearance, so the last runs of a half inning
+    first show in the opponent's next one: a team's score after a half inning is
+    the greatest noted before the team bats again.
+    """
+    raw = RawTables.replayed(spark, root)
+    pas = wm.plate_appearances(raw.games, raw.situations).where(
+        F.col("inning").isNotNull() & F.col("top_or_bottom").isin("top", "bottom")
+    )
+    # A game has a few dozen half innings, so the windows run over small groups.
+    half = F.struct("inning", F.col("top_or_bottom") == "bottom")
+    halves = pas.groupBy("game_id", "inning", "top_or_bottom", F.col("team_for_batter").alias("team")).agg(
+        F.max("first_attack_team_score").alias("top_score"), F.max("second_attack_team_score").alias("bottom_score")
+    )
+    in_game = Window.partitionBy("game_id")
+    for side in ("top", "bottom"):
+        # The side's turn at bat lasts until it bats again.
+        turn = F.count_if(F.col("top_or_bottom") == side).over(in_game.orderBy(half))
+        halves = halves.withColumn(f"{side}_turn", turn)
+        so_far = F.max(f"{side}_score").over(in_game.orderBy(f"{side}_turn").rangeBetween(Window.unboundedPreceding, 0))
+        halves = halves.withColumn(f"{side}_total", F.greatest(so_far, F.lit(0)))
+    score = F.when(F.col("top_or_bottom") == "top", F.col("top_total")).otherwise(F.col("bottom_total"))
+    before = F.lag("score", 1, 0).over(Window.partitionBy("game_id", "top_or_bottom").orderBy("inning"))
+    return halves.withColumn("score", score).select(
+        "game_id", "inning", "top_or_bottom", "team", (F.col("score") - before).alias("runs"), "score"
+    )
+
+
+def pitcher_fatigue(spark: SparkSession, root: str) -> DataFrame:
+    """Speed that each pitcher gains over 100 pitches of a game, negative when it falls.
+
+    Only pitches of one type in one game are compared with each other.
+    """
+    raw = RawTables.replayed(spark, root)
+    pitches = wm.pitch_rows(raw.sequences, iso_instant("createdAt").alias("thrown_at"))
+    x = pitches.join(wm.plate_appearances(raw.games, raw.situations), "situation_id")
+    order = Window.partitionBy("game_id", *PITCHER).orderBy(F.col("thrown_at").asc_nulls_first(), "id")
+    x = x.select(*PITCHER, "game_id", "breaking_ball", F.row_number().over(order).cast("double").alias("number"), "speed")
+    speed = F.when(F.col("speed") > 0, F.col("speed").cast("double"))
+    number = F.when(F.col("speed") > 0, F.col("number"))
+    groups = x.groupBy(*PITCHER, "game_id", "breaking_ball").agg(
+        F.count(F.lit(1)).alias("pitches"),
+        F.count(speed).alias("measured"),
+        F.covar_pop(number, speed).alias("together"),
+        F.var_pop(number).alias("spread"),
+    )
+    weighted = lambda c: F.coalesce(F.sum(F.col(c) * F.col("measured")), F.lit(0.0))
+    return groups.groupBy(*PITCHER).agg(
+        F.count_distinct("game_id").alias("games"),
+        F.sum("pitches").alias("pitches"),
+        F.sum("measured").alias("measured"),
+        F.when(weighted("spread") > 0, 100 * weighted("together") / weighted("spread")).alias("speed_change"),
+    )
+
+
 def approx_distinct_batters(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct batters faced per pitcher.
 
@@ -431,3 +488,33 @@ BATTER_WHIFF_RATES_SQL = B.WAREHOUSE_CTE + (
     f"count(*) FILTER (WHERE pitch_result IN {WHIFFS + CONTACT}) AS swings, "
     f"count(*) FILTER (WHERE pitch_result IN {WHIFFS}) AS whiffs FROM events GROUP BY ALL)"
 )
+
+_HALVES = (
+    "pa AS (SELECT g.id AS game_id, TRY_CAST(trunc(s.inning) AS INTEGER) AS inning, s.topOrBottom AS side, "
+    "2 * TRY_CAST(trunc(s.inning) AS INTEGER) + CAST(s.topOrBottom = 'bottom' AS INTEGER) AS half, "
+    "if(s.topOrBottom = 'top', g.firstAttackTeam, g.secondAttackTeam) AS team, "
+    "TRY_CAST(trunc(s.firstAttackTeamScore) AS INTEGER) AS top_score, "
+    "TRY_CAST(trunc(s.secondAttackTeamScore) AS INTEGER) AS bottom_score "
+    "FROM raw_situations s JOIN raw_games g ON g.id = s.gameId WHERE s.inning IS NOT NULL AND s.topOrBottom IN ('top', 'bottom')), "
+    "halves AS (SELECT DISTINCT game_id, inning, side, half, team FROM pa), "
+    "turns AS (SELECT *, lead(half, 1, 1000) OVER (PARTITION BY game_id, side ORDER BY half) AS next_half FROM halves), "
+    "scores AS (SELECT t.*, greatest(0, (SELECT max(if(t.side = 'top', p.top_score, p.bottom_score)) FROM pa p "
+    "WHERE p.game_id = t.game_id AND p.half < t.next_half)) AS score FROM turns t) "
+)
+LINE_SCORE_SQL = B.WAREHOUSE_CTE.rstrip() + ", " + _HALVES + (
+    "SELECT game_id, inning, side, team, score - lag(score, 1, 0) OVER (PARTITION BY game_id, side ORDER BY half), score FROM scores"
+)
+PITCHER_FATIGUE_SQL = B.WAREHOUSE_CTE.rstrip() + ", " + (
+    "numbered AS (SELECT e.owner, e.pitcher, e.throw, e.team_for_pitcher, s.gameId AS game_id, e.breaking_ball, e.speed, "
+    "row_number() OVER (PARTITION BY s.gameId, e.owner, e.pitcher, e.throw, e.team_for_pitcher "
+    "ORDER BY TRY_CAST(q.createdAt AS TIMESTAMPTZ) NULLS FIRST, q.id) AS number "
+    "FROM events e JOIN raw_sequences q ON q.id = e.id JOIN raw_situations s ON s.id = q.situationId), "
+    "centred AS (SELECT *, number - avg(number) OVER w AS n, speed - avg(speed) OVER w AS v FROM numbered WHERE speed > 0 "
+    "WINDOW w AS (PARTITION BY game_id, owner, pitcher, throw, team_for_pitcher, breaking_ball)), "
+    "slopes AS (SELECT owner, pitcher, throw, team_for_pitcher, count(*) AS measured, "
+    "100 * sum(n * v) / nullif(sum(n * n), 0) AS speed_change FROM centred GROUP BY ALL) "
+    "SELECT a.owner, a.pitcher, a.throw, a.team_for_pitcher, count(DISTINCT a.game_id), count(*), "
+    "coalesce(any_value(b.measured), 0), any_value(b.speed_change) FROM numbered a LEFT JOIN slopes b "
+    "ON (a.owner, a.pitcher, a.throw, a.team_for_pitcher) IS NOT DISTINCT FROM (b.owner, b.pitcher, b.throw, b.team_for_pitcher) "
+    "GROUP BY a.owner, a.pitcher, a.throw, a.team_for_pitcher"
+)

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchmart.functions import format_hour_label, parse_hour_label
+from pitchmart.functions import format_hour_label, iso_instant, parse_hour_label
 from pitchmart.operators.catalog import Warehouse, raw_table_name, side_by_side
 from pitchmart.operators.checks import row_count, union_all
 from pitchmart.operators.cleanse import align_schema, drop_excluded, mask_email
@@ -24,11 +24,12 @@ from pitchmart.operators.incremental import new_keys, newest_per_key
 from pitchmart.operators.places import OWN, PARENT, in_partitions
 from pitchmart.plans import seeds as seedmod
 from pitchmart.plans import warehouse as wm
-from pitchmart.plans.build import STAGING, lazy_build, stored_build
+from pitchmart.plans.build import STAGING, first_build, lazy_build, stored_build
 from pitchmart.plans.raw import (
     CREATED_DAY,
     KEYED_SOURCES,
     RAW,
+    RawTables,
     keyed_raw_rows,
     raw_places,
     upsert_keyed_rows,
@@ -416,6 +417,42 @@ def fact_repair(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+# ---------------------------------------------------------------------------
+# Restoring items that an old version overwrote
+
+
+def restored_rows(landed: DataFrame, raw: DataFrame) -> DataFrame:
+    """Raw rows, with the newest landed version of each item that a stale batch overwrote.
+
+    An item counts as overwritten when its raw row has a readable ``updatedAt``
+    and a landed row has a later one.  Of landed rows with the latest instant, that of
+    the last batch is taken.  All other raw rows stay.
+    """
+    landed = drop_excluded(landed)
+    newest = landed.groupBy("id").agg(F.max(iso_instant("updatedAt")).alias("_newest"))
+    stale = raw.join(newest, "id").where(iso_instant("updatedAt") < F.col("_newest")).select("id", "_newest")
+    # Rows rank by batch once only those of the latest instant are left.
+    best = landed.join(stale, "id").where(iso_instant("updatedAt") == F.col("_newest")).drop("_newest")
+    best = newest_per_key(best, "id", batch=BATCH_COLUMN).select(*raw.columns)
+    return raw.join(stale, "id", "left_anti").unionByName(best)
+
+
+def restore_overwritten_items(spark: SparkSession, root: str) -> DataFrame:
+    """Restore overwritten items in the raw tables, rebuild the warehouse, and mark the pitches this changed."""
+    before = Warehouse.fresh(spark, "before_restoring")
+    old = stored_build(spark, root, before).fact
+    wh = Warehouse.fresh(spark, "restore_overwritten_items")
+    stored = RawTables.stored(before)
+    rows = {n: restored_rows(read_source(spark, root, n), getattr(stored, n)) for n in KEYED_SOURCES}
+    raw = RawTables(users=stored.users, **rows).store(wh)
+    fact = first_build(spark, raw, read_source(spark, root, "users"), wh=wh).fact
+    differs = F.col("o.pitching_id").isNull()
+    for c in COMPARED_COLUMNS:
+        differs = differs | ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
+    joined = fact.alias("n").join(old.alias("o"), F.col("n.pitching_id") == F.col("o.pitching_id"), "left")
+    return joined.select("n.pitching_id", *[f"n.{c}" for c in COMPARED_COLUMNS], differs.alias("changed"))
+
+
 # ---------------------------------------------------------------------------
 # Erasure
 

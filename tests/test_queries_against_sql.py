@@ -45,6 +45,8 @@ CASES = {
     "base_out_state_summary": (analytics.base_out_state_summary, analytics.BASE_OUT_STATE_SUMMARY_SQL),
     "run_expectancy": (analytics.run_expectancy, analytics.RUN_EXPECTANCY_SQL),
     "batter_whiff_rates": (analytics.batter_whiff_rates, analytics.BATTER_WHIFF_RATES_SQL),
+    "line_score": (analytics.line_score, analytics.LINE_SCORE_SQL),
+    "pitcher_fatigue": (analytics.pitcher_fatigue, analytics.PITCHER_FATIGUE_SQL),
     "top_fastest_pitches": (analytics.top_fastest_pitches, analytics.TOP_FASTEST_PITCHES_SQL),
     "rolling_velocity_7d": (analytics.rolling_velocity_7d, analytics.ROLLING_VELOCITY_7D_SQL),
     "pitch_mix_by_pitcher": (analytics.pitch_mix_by_pitcher, analytics.PITCH_MIX_BY_PITCHER_SQL),

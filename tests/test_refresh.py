@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 from pitchmart.operators import Warehouse
 from pitchmart.plans import build, jobs
+from pitchmart.plans.raw import keyed_raw_rows
 from pitchmart.plans.stored_checks import StoredChecks
 from pitchmart.sources import read_source
 
@@ -170,3 +171,25 @@ def test_completeness_follows_the_raw_tables(spark):
     lost = apply(wh, 3, situations=[situation("s1", "no game", 1)])
     assert check(checks, "20240703_00", lost) == {}
     assert events() == wh.read("raw_pitching_event").count() == 1
+
+
+def test_overwritten_items_get_their_newest_version_back(spark):
+    at = lambda day: None if day is None else f"2024-07-{day:02d}T00:00:00Z"
+    # Made-up versions of items: id, day of the update, speed and landing hour.
+    versions = [("stale", 5, 1.0, "20240705_00"), ("stale", 5, 2.0, "20240706_00"), ("stale", 3, 3.0, "20240707_00"),
+                ("current", 3, 4.0, "20240705_00"), ("current", 4, 5.0, "20240706_00"),
+                ("undated", 3, 6.0, "20240705_00"), ("undated", None, 7.0, "20240706_00")]
+    landed = spark.createDataFrame([(i, at(d), v, h) for i, d, v, h in versions], "id string, updatedAt string, speed double, batch_hour string")
+    raw = keyed_raw_rows(landed)
+    assert {r.id: r.speed for r in raw.collect()} == {"stale": 3, "current": 5, "undated": 7}
+    restored = jobs.restored_rows(landed, raw)
+    assert restored.columns == raw.columns
+    assert {r.id: r.speed for r in restored.collect()} == {"stale": 2, "current": 5, "undated": 7}
+    assert jobs.restored_rows(landed, restored).exceptAll(restored).isEmpty()
+
+
+def test_restoring_changes_only_what_was_overwritten(spark, small):
+    rows = jobs.restore_overwritten_items(spark, small)
+    drifted = rows.where("changed").count()
+    assert 0 < drifted < rows.count() / 4
+    assert rows.count() == rows.select("pitching_id").distinct().count()
