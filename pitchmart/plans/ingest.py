@@ -15,7 +15,7 @@ from pitchmart.operators.incremental import append_new, upsert
 from pitchmart.plans import warehouse as wm
 from pitchmart.plans.build import FIRST_BUILD_AS_OF, STAGING
 from pitchmart.plans.raw import RawTables, keyed_raw_rows
-from pitchmart.sources.landing import export_json, read_landing
+from pitchmart.sources.landing import export_hours, read_hours
 from pitchmart.sources.tables import BATCH_COLUMN, SOURCES, extract_incremental, read_source
 
 
@@ -113,8 +113,8 @@ def export_hourly_json(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for name in SOURCES:
         source = read_source(spark, root, name)
-        export_json(source, landing, name)
-        back = read_landing(spark, landing, name, schema=source.schema)
+        export_hours(source, landing, name)
+        back = read_hours(spark, landing, name, source.schema)
         frames.append(
             back.groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"), BATCH_COLUMN, "rows"

@@ -51,7 +51,8 @@ PARENT_COLUMNS = {"raw_situations": "gameId", "raw_sequences": "situationId"}
 
 def raw_places(wh: Warehouse, name: str, key: str = "id") -> Places:
     """Index of the creation days in which a keyed raw table holds its items."""
-    return Places(wh, name, CREATED_DAY, key, PARENT_COLUMNS.get(name))
+    parent = PARENT_COLUMNS.get(name)
+    return Places(wh, name, CREATED_DAY, key, parent if parent in wh.read(name).columns else None)
 
 
 def upsert_keyed_rows(wh: Warehouse, name: str, rows: DataFrame, key: str = "id") -> DataFrame:

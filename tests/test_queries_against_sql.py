@@ -61,6 +61,7 @@ CASES = {
     "mask_email": (ingest.mask_email_query, ingest.MASK_EMAIL_SQL),
     "extract_incremental": (ingest.extract_incremental_query, ingest.EXTRACT_INCREMENTAL_SQL),
     "skip_empty_batches": (ingest.skip_empty_batches, ingest.SKIP_EMPTY_BATCHES_SQL),
+    "export_hourly_json": (ingest.export_hourly_json, ingest.EXPORT_HOURLY_JSON_SQL),
     "raw_backfill": (jobs.raw_backfill, jobs.RAW_BACKFILL_SQL),
     "upsert_batch": (ingest.upsert_batch, ingest.UPSERT_BATCH_SQL),
     "scd2_snapshot_step": (ingest.scd2_snapshot_step, ingest.SCD2_SNAPSHOT_STEP_SQL),

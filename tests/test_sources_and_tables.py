@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchmart.operators import Warehouse, raw_table_name
 from pitchmart.plans.jobs import load_raw
+from pitchmart.sources.landing import decimals_to_double, export_hours, read_hours
 from pitchmart.sources import CorruptBatchError, export_json, load_seed, read_json_batch, read_landing, write_csv
 
 
@@ -88,3 +89,23 @@ def test_a_new_version_with_another_creation_day_leaves_one_stored_row(spark):
     load_raw(wh, "sequences", rows(("1", 3.0, None, None)))
     stored = load_raw(wh, "sequences", rows(("2", 4.0, "2024-07-05T00:00:00Z", None)))
     assert sorted((r.id, r.speed) for r in stored.collect()) == [("1", 3.0), ("2", 4.0)]
+
+
+def test_a_history_is_exported_to_the_folders_of_its_hours(spark, scratch):
+    df = spark.createDataFrame([("1", 1.5, "20240701_09"), ("2", None, "20240701_09"), ("é", 2.0, "20240701_10")], "id string, x double, batch_hour string")
+    rows = lambda: sorted(tuple(r) for r in read_hours(spark, scratch, "t", df.schema).collect())
+    export_hours(df, scratch, "t")
+    assert sorted(os.listdir(os.path.join(scratch, "t"))) == ["20240701_09", "20240701_10"]
+    assert rows() == sorted(tuple(r) for r in df.collect())
+    # Exporting one hour again replaces that hour only.
+    export_hours(spark.createDataFrame([("3", 3.0, "20240701_10")], df.schema), scratch, "t")
+    assert rows() == [("1", 1.5, "20240701_09"), ("2", None, "20240701_09"), ("3", 3.0, "20240701_10")]
+    export_hours(df.limit(0), scratch, "t")
+    assert len(rows()) == 3
+
+
+def test_decimals_become_doubles_at_any_depth(spark):
+    df = spark.sql("SELECT 1.50BD AS a, named_struct('b', array(2.25BD), 'c', map('k', 3BD)) AS s, 'x' AS t")
+    got = decimals_to_double(df)
+    assert got.schema.simpleString() == "struct<a:double,s:struct<b:array<double>,c:map<string,double>>,t:string>"
+    assert got.first().asDict(recursive=True) == {"a": 1.5, "s": {"b": [2.25], "c": {"k": 3.0}}, "t": "x"}
