@@ -11,11 +11,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchmart.operators.catalog import Warehouse
+from pitchmart.operators.catalog import Warehouse, side_by_side
 from pitchmart.operators.checks import check_completeness, check_not_null, check_unique, row_count, union_all
 from pitchmart.plans import seeds as seedmod
 from pitchmart.plans import warehouse as wm
@@ -83,12 +84,20 @@ def first_build(
     as catalog views; without one the result is a set of lazy DataFrames and the
     mart is planned at plate-appearance grain, without going through the fact.
     """
-    seeds = {name: _keep(wh, build(spark), name) for name, build in seedmod.SEEDS.items()}
-    owner = _keep(wh, wm.dim_owner(users_landed), "dim_owner")
     pitched = wm.pitched_plate_appearances(raw.games, raw.situations, raw.sequences)
-    pitcher = _keep(wh, wm.dim_pitcher(pitched, as_of), "dim_pitcher")
-    batter = _keep(wh, wm.dim_batter(pitched, as_of), "dim_batter")
-    game_day = _keep(wh, wm.dim_game_day(pitched, as_of), "dim_game_day")
+    if wh is not None:
+        pitched = wh.staged(pitched, "pitched")
+    # None of these tables reads another, so they are written at the same time.
+    models = {name: partial(build, spark) for name, build in seedmod.SEEDS.items()} | {
+        "dim_owner": partial(wm.dim_owner, users_landed),
+        "dim_pitcher": partial(wm.dim_pitcher, pitched, as_of),
+        "dim_batter": partial(wm.dim_batter, pitched, as_of),
+        "dim_game_day": partial(wm.dim_game_day, pitched, as_of),
+    }
+    made = side_by_side(spark, [partial(_keep, wh, model(), name) for name, model in models.items()])
+    tables = dict(zip(models, made, strict=True))
+    seeds = {name: tables[name] for name in seedmod.SEEDS}
+    owner, pitcher, batter, game_day = (tables[n] for n in ("dim_owner", "dim_pitcher", "dim_batter", "dim_game_day"))
     dims = wm.Dimensions.with_seeds(spark, pitcher, batter, game_day, owner, seeds)
     fact = _keep(wh, wm.fact_pitching(raw.games, raw.situations, raw.sequences, dims, as_of), "fact_pitching")
     if wh is not None:

@@ -10,12 +10,13 @@ applies a single new batch to a stored table.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchmart.functions import iso_instant, utc_day_label
-from pitchmart.operators.catalog import Warehouse, raw_table_name
+from pitchmart.operators.catalog import Warehouse, raw_table_name, side_by_side
 from pitchmart.operators.cleanse import drop_excluded, mask_email
 from pitchmart.operators.incremental import newest_per_key, upsert_partitions
 from pitchmart.operators.places import Places
@@ -114,10 +115,10 @@ class RawTables:
 
     def store(self, wh: Warehouse) -> "RawTables":
         """Write every table as ``raw_<name>``, tagged ``layer=raw``."""
-        out = {"users": wh.rewrite(self.users, raw_table_name("users"), layer=RAW)}
-        for name in KEYED_SOURCES:
-            out[name] = store_keyed_rows(wh, raw_table_name(name), getattr(self, name))
-        return RawTables(**out)
+        steps = {"users": partial(wh.rewrite, self.users, raw_table_name("users"), RAW)} | {
+            name: partial(store_keyed_rows, wh, raw_table_name(name), getattr(self, name)) for name in KEYED_SOURCES
+        }
+        return RawTables(**dict(zip(steps, side_by_side(wh.spark, list(steps.values())), strict=True)))
 
 
 def load_replayed(spark: SparkSession, root: str, source_name: str, label: str) -> DataFrame:
