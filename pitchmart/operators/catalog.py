@@ -136,10 +136,14 @@ class Warehouse:
         staged = self.scratch_path(f"{name}_{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:6]}")
         columns = self.read_all(name).columns
         df.select(*columns).write.parquet(staged)
+        return self.overwrite_partitions(self.spark.read.schema(self.read_all(name).schema).parquet(staged), name)
+
+    def overwrite_partitions(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like :meth:`replace_partitions`, for rows that do not read the table."""
+        columns = self.read_all(name).columns
         hidden = [c for c in columns if c.startswith("_")]
-        rows = self.spark.read.schema(self.read_all(name).schema).parquet(staged).select(*columns)
         with replacing_partitions(self.spark):
-            rows.hint("rebalance", *hidden).write.insertInto(self.qualified(name), overwrite=True)
+            rows.select(*columns).hint("rebalance", *hidden).write.insertInto(self.qualified(name), overwrite=True)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
 

@@ -35,10 +35,11 @@ from pitchmart.plans.raw import (
     upsert_keyed_rows,
     users_raw_rows,
 )
+from pitchmart.plans.owners import store_snapshots
 from pitchmart.plans.replay import replay
 from pitchmart.plans.stored_checks import StoredChecks
 from pitchmart.plans.views import publish_events, publish_mart
-from pitchmart.sources.landing import export_hour, read_json_batch
+from pitchmart.sources.landing import export_hour, stage_json_batch
 from pitchmart.sources.tables import (
     BATCH_COLUMN,
     SOURCES,
@@ -84,7 +85,8 @@ def load_landed_file(
     wh: Warehouse, source_name: str, path: str, schema=None, multi_line: bool = True
 ) -> DataFrame | None:
     """Read one landed JSON batch (refusing it if corrupt) and load it."""
-    return load_raw(wh, source_name, read_json_batch(wh.spark, path, schema=schema, multi_line=multi_line))
+    staged = wh.scratch_path(f"landed_{uuid.uuid4().hex[:12]}")
+    return load_raw(wh, source_name, stage_json_batch(wh.spark, path, staged, schema=schema, multi_line=multi_line))
 
 
 # ---------------------------------------------------------------------------
@@ -100,10 +102,11 @@ def full_extract(landed: DataFrame, source_name: str, hour: str) -> DataFrame:
     return newest_per_key(drop_excluded(upto), "id", batch=BATCH_COLUMN).drop(BATCH_COLUMN)
 
 
-def land(extract: DataFrame, landing: str, source_name: str, hour: str) -> DataFrame:
-    """Export an extract as the JSON batch of ``hour`` and read it back, refusing corrupt records."""
+def land(wh: Warehouse, extract: DataFrame, landing: str, source_name: str, hour: str) -> DataFrame:
+    """Export an extract as the JSON batch of ``hour`` and stage what landed, refusing corrupt records."""
     path = export_hour(extract, landing, source_name, hour)
-    return read_json_batch(extract.sparkSession, path, schema=extract.schema, multi_line=False)
+    staged = wh.scratch_path(f"landed_{uuid.uuid4().hex[:12]}")
+    return stage_json_batch(wh.spark, path, staged, schema=extract.schema, multi_line=False)
 
 
 def backfill(spark: SparkSession, root: str, hour: str, landing: str, wh: Warehouse) -> dict[str, DataFrame]:
@@ -112,7 +115,7 @@ def backfill(spark: SparkSession, root: str, hour: str, landing: str, wh: Wareho
     for name in SOURCES:
         landed = read_source(spark, root, name)
         extract = full_extract(landed, name, hour)
-        loaded = load_raw(wh, name, land(extract, landing, name, hour))
+        loaded = load_raw(wh, name, land(wh, extract, landing, name, hour))
         if loaded is not None:
             out[name] = loaded
     return out
@@ -200,10 +203,7 @@ def extend_warehouse(wh: Warehouse, as_of: datetime, landed: dict[str, DataFrame
     missing = [name for name in seedmod.SEEDS if not wh.exists(name)]
     side_by_side(spark, [partial(wh.create, seedmod.SEEDS[name](spark), name, STAGING) for name in missing])
     seeds = {name: wh.read(name) for name in seedmod.SEEDS}
-    if not wh.exists("dim_owner"):
-        wh.create(wm.empty_owner_history(spark), "dim_owner", layer=STAGING)
-    if "users" in landed:
-        wh.rewrite(wm.snapshot_owners(wh.read("dim_owner"), wm.owner_snapshots(landed["users"])), "dim_owner")
+    store_snapshots(wh, wm.owner_snapshots(landed["users"]) if "users" in landed else None)
     if not all(wh.exists(raw_table_name(n)) for n in KEYED_SOURCES):
         return Changes({}, [])
     stored = {n: wh.read(n) if wh.exists(n) else None for n in GROWING_DIMENSIONS}
@@ -271,7 +271,7 @@ def refresh(
         extract = batches_between(read_source(spark, root, name), after, hour)
         taken[name] = extract.count()
         if taken[name]:
-            landed[name] = land(extract, landing, name, hour)
+            landed[name] = land(wh, extract, landing, name, hour)
     return taken, apply_landings(wh, landed, parse_hour_label(hour))
 
 

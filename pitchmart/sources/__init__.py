@@ -7,6 +7,7 @@ from pitchmart.sources.landing import (
     export_json,
     read_json_batch,
     read_landing,
+    stage_json_batch,
     reject_corrupt,
 )
 from pitchmart.sources.seeds_csv import load_seed, write_csv
@@ -40,6 +41,7 @@ __all__ = [
     "read_json_batch",
     "read_landing",
     "read_source",
+    "stage_json_batch",
     "reject_corrupt",
     "without_batch",
     "write_csv",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchmart.operators import (
+    Warehouse,
     align_schema,
     append_new,
     check_completeness,
@@ -14,6 +15,7 @@ from pitchmart.operators import (
     upsert,
 )
 from pitchmart.plans import warehouse as wm
+from pitchmart.plans.owners import store_snapshots
 
 SCHEMA = "id string, v string, updatedAt string"
 
@@ -111,6 +113,25 @@ def test_owner_history_in_one_pass_equals_run_by_run(spark):
     assert sorted(map(tuple, bulk.collect())) == sorted(map(tuple, step.collect()))
 
 
+def test_stored_owner_history_leaves_closed_versions_alone(spark):
+    # Made-up accounts; the third extract comes in two parts, and the last one is repeated.
+    data = [
+        ("u1", "a@x", "one", "20240701_03"), ("u2", "b@x", "two", "20240701_03"),
+        ("u1", "b@x", "one", "20240708_03"), ("u2", "b@x", "two", "20240708_03"),
+        ("u1", "a@x", "one", "20240715_03"), ("u2", "c@x", "two", "20240715_03"),
+        ("u1", "a@x", "uno", "20240722_03"),
+    ]
+    users, wh = _users(spark, data), Warehouse.fresh(spark, "test_owners")
+    parts = ["batch_hour < '20240715_00'", "batch_hour = '20240715_03' AND owner = 'u1'",
+             "batch_hour = '20240715_03' AND owner = 'u2'", "batch_hour > '20240716_00'", "batch_hour > '20240716_00'"]
+    files = []
+    for part in parts:
+        store_snapshots(wh, wm.owner_snapshots(users.where(part)))
+        files.append(set(wh.read_all("dim_owner").where("_closed_by = '20240708_030000'").inputFiles()))
+    assert files[0] and all(f == files[0] for f in files)
+    assert sorted(map(str, wh.read("dim_owner").collect())) == sorted(map(str, wm.dim_owner(users).collect()))
+
+
 def test_checks(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "k string")
     assert [tuple(r) for r in check_unique(df, "k", "t.k").collect()] == [("t.k", "a", 2)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchmart.operators import Warehouse, raw_table_name
 from pitchmart.plans.jobs import load_raw
 from pitchmart.sources.landing import decimals_to_double, export_hours, read_hours
-from pitchmart.sources import CorruptBatchError, export_json, load_seed, read_json_batch, read_landing, write_csv
+from pitchmart.sources import CorruptBatchError, export_json, load_seed, read_json_batch, read_landing, stage_json_batch, write_csv
 
 
 def test_raw_table_name():
@@ -32,6 +32,25 @@ def test_json_array_batch_reads_and_corrupt_file_is_refused(spark, scratch):
         read_json_batch(spark, bad)
 
 
+@pytest.mark.parametrize("schema", [None, "id string, speed double"])
+def test_staged_batch_is_parsed_once_and_refused_if_corrupt(spark, scratch, schema):
+    schema = schema and spark.createDataFrame([], schema).schema
+    good, bad = (os.path.join(scratch, n) for n in ("good.json", "bad.json"))
+    with open(good, "w", encoding="utf-8") as f:
+        f.write('{"id": "p1", "speed": 131.75}\n{"id": "p2", "speed": null}\n')
+    with open(bad, "w", encoding="utf-8") as f:
+        f.write('{"id": "p3", "speed": 99.5}\n{"id": "p4", "spe\n')  # deliberately truncated for the test
+    df = stage_json_batch(spark, good, os.path.join(scratch, "a"), schema, multi_line=False)
+    assert sorted(df.collect()) == [("p1", 131.75), ("p2", None)]
+    assert all(f.endswith(".parquet") for f in df.inputFiles())
+    with pytest.raises(CorruptBatchError, match="holds 1 unparseable"):
+        stage_json_batch(spark, [good, bad], os.path.join(scratch, "b"), schema, multi_line=False)
+    empty = os.path.join(scratch, "empty.json")
+    open(empty, "w").close()
+    if schema:
+        assert stage_json_batch(spark, empty, os.path.join(scratch, "c"), schema, multi_line=False).isEmpty()
+
+
 def test_export_replaces_only_the_hours_it_writes(spark, scratch):
     root = os.path.join(scratch, "landing")
     df = spark.createDataFrame([("1", "x", "20240701_09"), ("2", "y", "20240701_10")], "id string, v string, batch_hour string")
