@@ -39,13 +39,15 @@ TAG = "spdx license identifier"
 # How freely a text under each kind of licence may be reused, from 0 to 1.
 FREEDOM = {
     "0bsd": 1.0, "apache": 0.9, "bsd": 0.9, "cc-by": 0.8, "cc0": 1.0, "isc": 0.9, "mit": 0.9, "unlicense": 1.0,
-    "epl": 0.5, "lgpl": 0.5, "mpl": 0.5, "agpl": 0.1, "gpl": 0.2, "reserved": 0.0,
+    "wtfpl": 1.0, "zlib": 0.9, "epl": 0.5, "lgpl": 0.5, "mpl": 0.5, "agpl": 0.1, "gpl": 0.2, "reserved": 0.0,
 }
 # An exception (``WITH``) takes away this part of what a licence forbids.
 EXCEPTION_RELIEF = 0.5
 
 _BINDING = {"or": 1, "and": 2, "with": 3}
 _PART = re.compile(r"[()]|[a-z0-9.+:-]+")
+# Identifiers of licences not listed above have a version, and those of exceptions and local licences a fixed part.
+_IDENTIFIER = re.compile(r"[a-z].*-v?[0-9]|.+-exception|licenseref-.")
 _WHITE = re.compile(rb"[ \t]*:?[ \t]*")
 
 
@@ -55,14 +57,20 @@ def family(identifier: str) -> str:
     return max(known, key=len, default=identifier)
 
 
+def names_license(part: str) -> bool:
+    """Whether a word can be the identifier of a licence or exception, and not just prose."""
+    return family(part) in FREEDOM or _IDENTIFIER.match(part) is not None
+
+
 def postfix(expression: str) -> list[str]:
     """Parts of a licence expression in postfix order; empty where it isn't well formed.
 
     It ends before the first part that cannot follow, so text after an
-    expression does no harm.
+    expression does no harm: ``MIT and see the notice file`` is just ``MIT``.
     """
     out, waiting, operand_next, depth = [], [], True, 0
     for part in _PART.findall(expression.lower()):
+        part = part.rstrip(".:")
         operator = part in _BINDING
         if operand_next == (operator or part == ")") or part == ")" and not depth:
             break
@@ -79,6 +87,11 @@ def postfix(expression: str) -> list[str]:
                 out.append(waiting.pop())
             waiting.append(part)
             operand_next = True
+        elif not names_license(part):
+            if waiting and waiting[-1] in _BINDING:
+                waiting.pop()
+                operand_next = False
+            break
         else:
             out.append(part)
             operand_next = False

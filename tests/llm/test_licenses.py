@@ -57,6 +57,9 @@ def test_base_columns_match_plain_version(documents):
         ("GPL-2.0-only WITH Classpath-exception-2.0", 0.6, {"gpl"}),
         ("LGPL-2.1-or-later AND BSD-3-Clause */", 0.5, {"lgpl", "bsd"}),
         ("MIT then some words", 0.9, {"mit"}),
+        ("MIT and see the notice file", 0.9, {"mit"}),
+        ("MIT AND GPL-2.0 or, at 3 places, others.", 0.2, {"mit", "gpl"}),
+        ("Apache-2.0.", 0.9, {"apache"}),
         ("House-License-7", 0.0, {"house-license-7"}),
     ],
 )
@@ -65,7 +68,7 @@ def test_expressions(expression, freedom, kinds):
     assert found[0] == pytest.approx(freedom) and found[1] == kinds
 
 
-@pytest.mark.parametrize("expression", ["", "OR MIT", "(MIT", "MIT AND", "()", ")"])
+@pytest.mark.parametrize("expression", ["", "OR MIT", "(MIT", "MIT AND", "()", ")", "see the notice file", "(MIT or see", "..."])
 def test_malformed_expressions_give_nothing(expression):
     assert licenses.postfix(expression) == []
 
