@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,22 +14,46 @@ from .storage import stored
 
 # Rows that one task orders at a time.
 CELL_ROWS = 1_000_000
-# Largest population that numpy draws exactly.
-_EXACT_DRAW = 1_000_000_000
+# Numpy draws from smaller populations only.
+DRAWN_BY_NUMPY = 1_000_000_000
+
+
+def _log_factorial_rest(n: int) -> float:
+    """What the logarithm of ``n!`` exceeds Stirling's formula by."""
+    if n < 100:
+        return math.lgamma(n + 1) - ((n + 0.5) * math.log(n) - n + 0.5 * math.log(2 * math.pi))
+    return 1 / (12 * n) - 1 / (360 * n**3)
+
+
+def _log_all_differ(n: int, k: int) -> float:
+    """Logarithm of the chance that ``k`` draws with replacement from ``n`` rows all differ."""
+    if k < 2:
+        return 0.0
+    if k == n:
+        return _log_all_differ(n, n - 1) - math.log(n)
+    return -(n - k + 0.5) * math.log1p(-k / n) - k + _log_factorial_rest(n) - _log_factorial_rest(n - k)
 
 
 def _draw(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
     """How many of ``n`` rows drawn without replacement are among ``good``.
 
-    Beyond a thousand million rows the draw is normal with the same mean and
-    variance, kept within what is possible.
+    From large populations, rows are drawn with replacement and the count is kept
+    with the chance that no row came twice, relative to the likeliest count.  That
+    gives the same law, and about three of four counts or more are kept.
     """
     total = good + bad
-    if total < _EXACT_DRAW:
+    if total < DRAWN_BY_NUMPY:
         return int(rng.hypergeometric(good, bad, n)) if n else 0
-    share = good / total
-    spread = (n * share * (1 - share) * (total - n) / (total - 1)) ** 0.5
-    return min(max(round(rng.normal(n * share, spread)), n - bad, 0), n, good)
+    if 2 * n > total:
+        return good - _draw(rng, good, bad, total - n)
+    if not n or not good or not bad:
+        return n if good and n else 0
+    differ = lambda k: _log_all_differ(good, k) + _log_all_differ(bad, n - k)
+    most = differ(good * (n - 1) // total + 1)
+    while True:
+        k = int(rng.binomial(n, good / total))
+        if k <= good and n - k <= bad and math.log(1 - rng.random()) <= differ(k) - most:
+            return k
 
 
 def communication_matrix(sizes: list[int], capacities: list[int], seed: int) -> list[list[int]]:

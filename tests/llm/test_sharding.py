@@ -1,5 +1,7 @@
 import collections
+import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +24,17 @@ def test_matrix_for_very_large_tables():
     assert abs(matrix[0][0] - 1_500_000_000) < 200_000
 
 
+@pytest.mark.parametrize(("good", "bad", "n"), [(7, 5, 6), (7, 5, 9), (3, 200, 40), (150, 130, 120), (4, 0, 2), (0, 4, 2)])
+def test_draws_from_large_populations_are_exact(monkeypatch, good, bad, n):
+    monkeypatch.setattr(sharding, "DRAWN_BY_NUMPY", 0)
+    rng, trials = np.random.default_rng(4), 20_000
+    found = collections.Counter(sharding._draw(rng, good, bad, n) for _ in range(trials))
+    for k in range(max(0, n - bad), min(n, good) + 1):
+        chance = math.comb(good, k) * math.comb(bad, n - k) / math.comb(good + bad, n)
+        assert abs(found.pop(k, 0) - trials * chance) <= 5 * (trials * chance * (1 - chance)) ** 0.5 + 1
+    assert not found
+
+
 @pytest.mark.parametrize("rows_per_cell", [1_000_000, 20])
 def test_sizes_slots_and_rows(spark, monkeypatch, rows_per_cell):
     monkeypatch.setattr(sharding, "CELL_ROWS", rows_per_cell)
