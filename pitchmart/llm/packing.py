@@ -36,7 +36,7 @@ SEQUENCE_TOKENS = 2048
 GRAIN = 64
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Sources with a queue of their own, largest first; smaller ones share queues.
+# Sources with a queue of their own, largest first, besides those with a set weight; smaller ones share queues.
 OWN_QUEUES, SHARED_QUEUES = 1000, 24
 # Words that a task remembers the tokens of before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
@@ -264,11 +264,14 @@ def pack(docs: DataFrame, tokenizer: str, mixture: dict[str, float] | None = Non
     lots = ready.groupBy("source", "lot").agg(F.sum("tokens").alias("tokens"))
     totals = lots.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     own = [r.source for r in totals.orderBy(F.desc("tokens"), "source").limit(OWN_QUEUES).collect()]
+    weighted = sorted((mixture or {}).keys() - own)
+    if weighted:
+        own += [r.source for r in totals.where(F.col("source").isin(weighted)).orderBy("source").collect()]
     spark = docs.sparkSession
     named = spark.createDataFrame([(s, i) for i, s in enumerate(own)], "source string, number int")
     shared = (F.pmod(F.xxhash64("source"), F.lit(SHARED_QUEUES)) + len(own)).cast("int")
     queues = totals.join(named, "source", "left").select("source", "tokens", F.coalesce("number", shared).alias("number"))
-    # Queues are at most OWN_QUEUES + SHARED_QUEUES, whatever the number of sources.
+    # Queues are at most OWN_QUEUES + SHARED_QUEUES and the sources that the mixture names, whatever the number of sources.
     sizes = {r.number: r.tokens for r in queues.groupBy("number").agg(F.sum("tokens").alias("tokens")).collect()}
     if not sizes:
         return spark.createDataFrame([], _PIECE + ", ids binary" * with_ids)

@@ -62,7 +62,9 @@ def test_pieces_cover_all_tokens(documents, path, monkeypatch, own_queues):
     check(pieces, {r[0]: r[1] for r in rows}, path)
 
 
-def test_sequences_hold_the_mixture(documents, path):
+@pytest.mark.parametrize("own_queues", [1000, 1])
+def test_sequences_hold_the_mixture(documents, path, monkeypatch, own_queues):
+    monkeypatch.setattr(packing, "OWN_QUEUES", own_queues)
     rows = [(i, "word " * 400, "a" if i % 4 else "b") for i in range(200)]
     pieces = packing.pack(documents(rows), path, {"a": 1.0, "b": 1.0}, with_ids=True)
     found = pieces.collect()
