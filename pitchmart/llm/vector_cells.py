@@ -3,8 +3,10 @@
 Every vector has a home cell and is a guest in the cells of its next nearest
 centres.  In each cell, home vectors are compared with all vectors there, a block
 of products at a time.  A pair is found when either vector is a guest in the
-other's home; for a cosine of 0.9 that holds for more than 99 of 100 pairs of
-random direction, and for closer ones more often.
+other's home.  The more cells there are, the more of them a vector visits, so that
+this holds for at least 98 of 100 pairs of random direction at a cosine of 0.9, and
+for closer ones more often.  Measured with 64 numbers a vector: 0.996 with 50 cells,
+0.992 with 200 and with 500, 0.988 with 1,500 and with 4,096.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ COSINE = 0.9
 # Vectors that the centres are fitted on at most, and numbers in them.
 SAMPLE_VECTORS, SAMPLE_NUMBERS = 20_000, 4_000_000
 CELL_VECTORS, MOST_CELLS = 200, 4096
-# Cells that each vector is in, its home included.
-VISITED_CELLS = 8
+# Cells that each vector is in, its home included, where there are up to FEW_CELLS.
+VISITED_CELLS, FEW_CELLS = 8, 50
 BLOCK_VECTORS = 2048
 
 
@@ -53,6 +55,11 @@ def fit_centres(rows: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def visited_cells(cells: int) -> int:
+    """How many cells each vector is in; doubles when cells become 16 times as many."""
+    return min(cells, round(VISITED_CELLS * max(1.0, cells / FEW_CELLS) ** 0.25))
+
+
 def _spanning(close: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smallest id that each row and column reaches through true entries."""
     rows, columns = row_ids.copy(), column_ids.copy()
@@ -131,7 +138,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     rows = unit_rows(pa.array([[float(x) for x in r[0]] for r in sample.collect()], kind), width)
     cells = min(len(rows), max(1, total // CELL_VECTORS), MOST_CELLS)
     centres = fit_centres(rows, cells) if cells else np.zeros((0, width))
-    visits = min(VISITED_CELLS, cells)
+    visits = visited_cells(cells)
 
     def assign(batches):
         for batch in batches:

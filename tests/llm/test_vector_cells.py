@@ -51,6 +51,18 @@ def test_recall_with_many_cells(spark, monkeypatch):
     assert 0.97 * len(pairs) <= sum(r.n_links for r in got) <= len(pairs)
 
 
+@pytest.mark.parametrize("cells", [50, 500, 2000])
+def test_similar_vectors_meet_however_many_cells(cells):
+    rng = np.random.default_rng(3)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1)[:, None]
+    centres = vector_cells.fit_centres(unit(rng.normal(size=(10_000, 64))), cells, rounds=3)
+    a, aside = unit(rng.normal(size=(3000, 64))), rng.normal(size=(3000, 64))
+    b = 0.9 * a + math.sqrt(0.19) * unit(aside - (aside * a).sum(axis=1)[:, None] * a)
+    in_a, in_b = (np.argsort(-(x @ centres.T), axis=1)[:, : vector_cells.visited_cells(cells)] for x in (a, b))
+    meet = (in_b == in_a[:, :1]).any(axis=1) | (in_a == in_b[:, :1]).any(axis=1)
+    assert meet.mean() >= 0.975
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_cells.near_duplicate_vectors(df).count() == 0
