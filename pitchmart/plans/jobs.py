@@ -30,6 +30,7 @@ from pitchmart.plans.raw import (
     KEYED_SOURCES,
     RAW,
     RawTables,
+    keep_by_day,
     keyed_raw_rows,
     raw_places,
     upsert_keyed_rows,
@@ -209,6 +210,8 @@ def extend_warehouse(wh: Warehouse, as_of: datetime, landed: dict[str, DataFrame
     stored = {n: wh.read(n) if wh.exists(n) else None for n in GROWING_DIMENSIONS}
     first = not wh.exists("fact_pitching")
     if first:
+        for n in KEYED_SOURCES:
+            keep_by_day(wh, raw_table_name(n))
         games, situations, sequences = (wh.read_all(raw_table_name(n)) for n in KEYED_SOURCES)
         pas = wm.plate_appearances(games, situations)
     elif landed.keys() & set(KEYED_SOURCES):

@@ -163,3 +163,16 @@ def test_partition_upsert_rewrites_only_touched_partitions(spark):
     untouched = target.join(touched.select("_day").distinct(), target["_day"].eqNullSafe(touched["_day"]), "left_anti")
     whole = untouched.unionByName(touched).drop("_day")
     assert rows(whole, "id", "v") == rows(upsert(target.drop("_day"), batch), "id", "v")
+
+
+def test_only_repeated_keys_are_ranked(spark):
+    from pitchmart.operators.incremental import repeated_apart
+
+    rows = [(f"k{i}", i) for i in range(3000)] + [(f"k{i}", -i) for i in range(0, 3000, 30)] + [(None, 1), (None, 2)]
+    once, repeated = repeated_apart(spark.createDataFrame(rows, "id string, n int"))
+    once, repeated = [tuple(r) for r in once.collect()], [tuple(r) for r in repeated.collect()]
+    assert sorted(once + repeated, key=str) == sorted(rows, key=str)
+    twice = {f"k{i}" for i in range(0, 3000, 30)} | {None}
+    assert not twice & {k for k, _ in once}
+    # Few single rows share a bit with a repeated key.
+    assert len(repeated) <= 2 * len(twice) + 5

@@ -193,3 +193,20 @@ def test_restoring_changes_only_what_was_overwritten(spark, small):
     drifted = rows.where("changed").count()
     assert 0 < drifted < rows.count() / 4
     assert rows.count() == rows.select("pitching_id").distinct().count()
+
+
+def test_a_first_build_takes_later_landings(spark, small):
+    """Its raw tables are arranged by creation day when the first run adds to them."""
+    from pitchmart.operators.catalog import Warehouse
+    from pitchmart.plans import build, jobs
+    from pitchmart.sources import read_source
+
+    wh = Warehouse.fresh(spark, "later_landings")
+    build.stored_build(spark, small, wh)
+    assert "_created_day" not in wh.read_all("raw_sequences").columns
+    before = {n: sorted(map(str, wh.read(n).collect())) for n in ("raw_sequences", "raw_situations", "fact_pitching")}
+    landed = {n: read_source(spark, small, n) for n in ("situations", "sequences")}
+    jobs.apply_landings(wh, landed, build.FIRST_BUILD_AS_OF)
+    assert "_created_day" in wh.read_all("raw_sequences").columns
+    assert wh.layer_of("raw_sequences") == "raw"
+    assert before == {n: sorted(map(str, wh.read(n).collect())) for n in before}
