@@ -66,3 +66,9 @@ def test_appended_pitchers_complete_the_candidate_keys(spark, small):
     assert added.isdisjoint(before)
     assert before | added >= after
     assert added <= after
+
+
+def test_versions_are_gathered_by_id_once(spark, small):
+    versions = replay.version_ranges(read_source(spark, small, "sequences"), jobs.run_hours(spark, small))
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(id#") == 1
