@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchmart.operators import Warehouse, raw_table_name
 from pitchmart.plans.jobs import load_raw
-from pitchmart.sources.landing import decimals_to_double, export_hours, read_hours
+from pitchmart.sources.landing import decimals_to_double, export_hour, export_hours, read_hours
 from pitchmart.sources import CorruptBatchError, export_json, load_seed, read_json_batch, read_landing, stage_json_batch, write_csv
 
 
@@ -128,3 +128,11 @@ def test_decimals_become_doubles_at_any_depth(spark):
     got = decimals_to_double(df)
     assert got.schema.simpleString() == "struct<a:double,s:struct<b:array<double>,c:map<string,double>>,t:string>"
     assert got.first().asDict(recursive=True) == {"a": 1.5, "s": {"b": [2.25], "c": {"k": 3.0}}, "t": "x"}
+
+
+def test_landed_files_are_compressed(spark, scratch):
+    rows = spark.createDataFrame([("1", "打者")], "id string, name string")
+    path = export_hour(rows, scratch, "t", "20240701_09")
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert files and all(f.endswith(".json.gz") for f in files)
+    assert read_json_batch(spark, path, multi_line=False).collect() == rows.collect()
