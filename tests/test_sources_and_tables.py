@@ -136,3 +136,20 @@ def test_landed_files_are_compressed(spark, scratch):
     files = [f for f in os.listdir(path) if f.startswith("part-")]
     assert files and all(f.endswith(".json.gz") for f in files)
     assert read_json_batch(spark, path, multi_line=False).collect() == rows.collect()
+
+
+def test_stored_keys_take_little_more_than_their_digits_need(spark, scratch):
+    # Hexadecimal keys made up for the test: 32 characters that carry 16 bytes.
+    keys = spark.range(0, 20_000, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("key"))
+    wh = Warehouse.fresh(spark, "compressed")
+
+    def stored_bytes(df):
+        return sum(os.path.getsize(f.removeprefix("file:")) for f in df.inputFiles())
+
+    first = stored_bytes(wh.create(keys, "keys"))
+    appended = stored_bytes(wh.append(keys, "keys")) - first
+    rewritten = stored_bytes(wh.rewrite(keys, "keys"))
+    by_part = stored_bytes(wh.partition(keys.withColumn("_part", F.lit(1)), "keys", ["_part"]))
+    replaced = stored_bytes(wh.replace_partitions(keys.withColumn("_part", F.lit(1)), "keys"))
+    staged = stored_bytes(wh.staged(keys, "keys"))
+    assert max(first, appended, rewritten, by_part, replaced, staged) < 20_000 * 24
