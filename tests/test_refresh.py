@@ -210,3 +210,24 @@ def test_a_first_build_takes_later_landings(spark, small):
     assert "_created_day" in wh.read_all("raw_sequences").columns
     assert wh.layer_of("raw_sequences") == "raw"
     assert before == {n: sorted(map(str, wh.read(n).collect())) for n in before}
+
+
+def test_landed_rows_are_ranked_once(spark, monkeypatch):
+    from pitchmart.plans import raw
+
+    ranked = []
+
+    def ranking(rows, *args, **kwargs):
+        ranked.append(rows)
+        return newest_per_key(rows, *args, **kwargs)
+
+    newest_per_key = raw.newest_per_key
+    monkeypatch.setattr(raw, "newest_per_key", ranking)
+    # Games made up for the test; the second batch replaces the first one's row.
+    rows = [("g1", "2024-07-01T10:00:00Z", "a", "20240701_10"), ("g1", "2024-07-01T09:00:00Z", "b", "20240701_11")]
+    schema = "id string, createdAt string, updatedAt string, owner string, batch_hour string"
+    landed = spark.createDataFrame([(i, u, u, o, h) for i, u, o, h in rows], schema)
+    wh = jobs.Warehouse.fresh(spark, "ranked_once")
+    jobs.apply_landings(wh, {"games": landed}, datetime(2024, 7, 1, 12, tzinfo=timezone.utc))
+    assert [r.owner for r in wh.read("raw_games").collect()] == ["b"]
+    assert len(ranked) == 1
