@@ -15,6 +15,7 @@ queue come before them.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -45,6 +46,10 @@ _BLANKS = words.byte_class(" \t\n\r")
 _LETTERS = ~words.byte_class("abcdefghijklmnopqrstuvwxyz")
 _MARKS = ~words.byte_class(",.;:!?")
 _UNIT = 16  # bits after the point in quanta
+# Words that the tokenizer's first steps leave as they are, and in one piece.
+_SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+# Such words are tokenized together, as most of the time for a single one goes into the call.
+_WORDS_A_CALL = 100
 
 
 class WordTokenizer:
@@ -59,10 +64,16 @@ class WordTokenizer:
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Small ASCII letters stay as they are and together, so these steps are left out.
+        # Small letters stay as they are and together, so these steps are left out.
         self.letters = Tokenizer.from_file(path)
         self.letters.normalizer = normalizers.Sequence([])
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        # The last token of a word, and no other, carries the tokenizer's mark for a word's end.
+        vocabulary, mark = self.letters.get_vocab(), self.letters.model.end_of_word_suffix
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -72,21 +83,26 @@ class WordTokenizer:
 
     def _learn(self, hashes: list[int], texts: list[str]) -> np.ndarray:
         """Tokenize new words; returns the place of each."""
-        letters = np.array([t.isascii() and t.isalpha() for t in texts])
+        letters = np.array([_SMALL_LETTERS.fullmatch(t) is not None for t in texts])
         order = np.argsort(letters, kind="stable")
-        plain, texts = int(letters.sum()), [texts[i] for i in order.tolist()]
+        texts = [texts[i] for i in order.tolist()]
+        others = len(texts) - int(letters.sum())
+        groups = [" ".join(texts[i : i + _WORDS_A_CALL]) for i in range(others, len(texts), _WORDS_A_CALL)]
         encode = lambda by, some: [e.ids for e in by.encode_batch_fast(some, add_special_tokens=False)]
-        found = encode(self.tokenizer, texts[: len(texts) - plain]) + encode(self.letters, texts[len(texts) - plain :])
+        found, together = encode(self.tokenizer, texts[:others]), encode(self.letters, groups)
+        ids = np.fromiter(chain(chain.from_iterable(found), chain.from_iterable(together)), dtype=np.uint32)
+        ends = np.cumsum([len(some) for some in found], dtype=np.int64)
+        alone = int(ends[-1]) if others else 0
         known = len(self.place)
-        ends = self.bounds[known] + np.cumsum([len(ids) for ids in found])
-        while len(self.bounds) <= known + len(found):
+        ends = self.bounds[known] + np.concatenate([ends, alone + np.flatnonzero(self.closes[ids[alone:]]) + 1])
+        while len(self.bounds) <= known + len(texts):
             self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
         while len(self.pool) < ends[-1]:
             self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-        self.pool[self.bounds[known] : ends[-1]] = np.fromiter(chain.from_iterable(found), dtype=np.uint32)
-        self.bounds[known + 1 : known + 1 + len(found)] = ends
-        places = np.empty(len(found), dtype=np.int64)
-        places[order] = np.arange(known, known + len(found))
+        self.pool[self.bounds[known] : ends[-1]] = ids
+        self.bounds[known + 1 : known + 1 + len(texts)] = ends
+        places = np.empty(len(texts), dtype=np.int64)
+        places[order] = np.arange(known, known + len(texts))
         self.place.update(zip(hashes, places.tolist(), strict=True))
         return places
 

@@ -29,6 +29,26 @@ def test_word_by_word_equals_whole_text(path, monkeypatch):
         assert before.tolist() == [0, len(ids)]
 
 
+def test_new_words_of_small_letters_are_tokenized_together(path):
+    class Calls:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, []
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += texts
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    whole, quick = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    single, together = Calls(quick.tokenizer), Calls(quick.letters)
+    quick.tokenizer, quick.letters = single, together
+    rng = random.Random(2)
+    # Made-up words.
+    text = " ".join("".join(rng.choices("abcdefghiklmnoprstuwzßäéñøÿ", k=rng.randrange(1, 12))) for _ in range(900)) + " E2 x-y"
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    ids, _ = quick.encode(data, np.array([0, len(data)]))
+    assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids + [1]
+    assert sorted(single.texts) == ["e2", "x-y"] and len(together.texts) <= 9
+
 def check(pieces, texts, path):
     """Every token lies in one piece, pieces have the right tokens, and sequences have no gaps."""
     whole = Tokenizer.from_file(path)
