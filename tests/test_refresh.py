@@ -231,3 +231,16 @@ def test_landed_rows_are_ranked_once(spark, monkeypatch):
     jobs.apply_landings(wh, {"games": landed}, datetime(2024, 7, 1, 12, tzinfo=timezone.utc))
     assert [r.owner for r in wh.read("raw_games").collect()] == ["b"]
     assert len(ranked) == 1
+
+
+def test_single_rows_are_upserted_without_ranking(spark, monkeypatch):
+    from pitchmart.operators import incremental
+    from pitchmart.plans import raw
+
+    # Games made up for the test.
+    rows = lambda *games: spark.createDataFrame([(i, "2024-07-01T10:00:00Z", o) for i, o in games], "id string, createdAt string, owner string")
+    wh = jobs.Warehouse.fresh(spark, "single_rows")
+    raw.upsert_single_rows(wh, "raw_games", rows(("g1", "a"), ("g2", "b")))
+    monkeypatch.setattr(incremental, "newest_per_key", None)
+    raw.upsert_single_rows(wh, "raw_games", rows(("g1", "c"), ("g3", "d")))
+    assert sorted((r.id, r.owner) for r in wh.read("raw_games").collect()) == [("g1", "c"), ("g2", "b"), ("g3", "d")]
