@@ -176,3 +176,17 @@ def test_only_repeated_keys_are_ranked(spark):
     assert not twice & {k for k, _ in once}
     # Few single rows share a bit with a repeated key.
     assert len(repeated) <= 2 * len(twice) + 5
+
+
+def test_plate_appearances_meet_their_pitches_before_their_game(spark):
+    # Items made up for the test: s2 has no pitch, s3 has no game.
+    games = spark.createDataFrame([("g1", "o", "2024-07-01", "A", "B")], "id string, owner string, date string, firstAttackTeam string, secondAttackTeam string")
+    text = ["id", "gameId", "pitcher", "throw", "title", "topOrBottom", "batter", "bat"]
+    numbers = ["inning", "outCounts", "runner", "firstAttackTeamScore", "secondAttackTeamScore"]
+    schema = ", ".join([f"{c} string" for c in text] + [f"{c} double" for c in numbers])
+    situations = spark.createDataFrame([(i, g, *[None] * 11) for i, g in (("s1", "g1"), ("s2", "g1"), ("s3", "g2"))], schema)
+    pitches = spark.createDataFrame([("s1",), ("s1",), ("s3",), (None,)], "situationId string")
+    found = wm.pitched_plate_appearances(games, situations, pitches)
+    assert rows(found, "situation_id", "owner") == [("s1", "o")]
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Join Inner") < plan.index("Join LeftSemi")
