@@ -20,7 +20,7 @@ from pitchmart.functions import format_hour_label, iso_instant, parse_hour_label
 from pitchmart.operators.catalog import Warehouse, raw_table_name, side_by_side
 from pitchmart.operators.checks import row_count, union_all
 from pitchmart.operators.cleanse import align_schema, drop_excluded, mask_email
-from pitchmart.operators.incremental import new_keys, newest_per_key
+from pitchmart.operators.incremental import marked_apart, new_keys, newest_per_key
 from pitchmart.operators.places import OWN, PARENT, in_partitions
 from pitchmart.plans import seeds as seedmod
 from pitchmart.plans import warehouse as wm
@@ -381,10 +381,28 @@ def dimension_growth_runs(spark: SparkSession, root: str) -> DataFrame:
 COMPARED_COLUMNS = wm.FACT_KEYS + ["speed", "pitch_x_position", "pitch_y_position", "title"]
 
 
+def suspected_drift(stored: DataFrame, rebuilt: DataFrame) -> list[DataFrame]:
+    """Both facts without the pitches that surely agree in every compared column.
+
+    Most pitches agree.  Hashes of their ids and values tell which ones may not, and
+    only these are left to be joined and compared in full.  Both facts are read twice
+    and should come from files.
+    """
+
+    def hashes(fact: DataFrame, name: str) -> DataFrame:
+        # The hash of a row passes over NULLs, so it is told where they are.
+        values = F.xxhash64(*COMPARED_COLUMNS, *[F.col(c).isNull() for c in COMPARED_COLUMNS])
+        return fact.select(F.xxhash64("pitching_id").alias("_hash"), values.alias(name))
+
+    differing = hashes(stored, "_a").join(hashes(rebuilt, "_b"), "_hash").where("_a <> _b").select("_hash")
+    return [marked_apart(fact, "pitching_id", differing)[1] for fact in (stored, rebuilt)]
+
+
 def fact_drift(spark: SparkSession, root: str) -> DataFrame:
     """Pitches whose insert-only fact row differs from a rebuild from final raw tables."""
-    a = warehouse_incremental_runs(spark, root)
-    b = lazy_build(spark, root).fact
+    wh = weekly_warehouse(spark, root, "fact_drift")
+    rebuilt = wh.staged(lazy_build(spark, root).fact, "rebuilt_fact")
+    a, b = suspected_drift(wh.read("fact_pitching"), rebuilt)
     j = a.alias("a").join(b.alias("b"), "pitching_id")
     names = [F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in COMPARED_COLUMNS]
     changed = F.array_sort(F.array_compact(F.array(*names)))

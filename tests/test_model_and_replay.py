@@ -1,5 +1,7 @@
 import collections
 
+from pyspark.sql import functions as F
+
 from pitchmart.operators import Warehouse
 from pitchmart.plans import jobs, model, replay
 from pitchmart.sources import read_source
@@ -72,3 +74,20 @@ def test_versions_are_gathered_by_id_once(spark, small):
     versions = replay.version_ranges(read_source(spark, small, "sequences"), jobs.run_hours(spark, small))
     plan = versions._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(id#") == 1
+
+
+def test_only_pitches_that_may_have_drifted_are_compared(spark):
+    from pitchmart.plans.jobs import COMPARED_COLUMNS, suspected_drift
+
+    def fact(changes):
+        values = [F.lit(None).cast("string").alias(c) for c in COMPARED_COLUMNS]
+        df = spark.range(300).select(F.concat(F.lit("p"), "id").alias("pitching_id"), *values).withColumn("speed", F.lit("90"))
+        for pitch, column, value in changes:
+            df = df.withColumn(column, F.when(F.col("pitching_id") == pitch, F.lit(value)).otherwise(F.col(column)))
+        return df
+
+    # One pitch differs by its value, the other only by which of two columns is NULL.
+    a = fact([("p7", "speed", "91"), ("p8", "pitcher_key", "k")])
+    b = fact([("p8", "batter_key", "k")])
+    for part in suspected_drift(a, b):
+        assert {r.pitching_id for r in part.collect()} == {"p7", "p8"}
