@@ -91,3 +91,11 @@ def test_only_pitches_that_may_have_drifted_are_compared(spark):
     b = fact([("p8", "batter_key", "k")])
     for part in suspected_drift(a, b):
         assert {r.pitching_id for r in part.collect()} == {"p7", "p8"}
+
+
+def test_queries_over_a_first_build_look_up_stored_dimensions(spark, small):
+    from pitchmart.plans.build import lazy_build
+
+    b = lazy_build(spark, small)
+    for dim in (b.dim_pitcher, b.dim_batter, b.dim_game_day, b.dim_owner):
+        assert {"_scratch" in f for f in dim.inputFiles()} == {True}
