@@ -366,11 +366,9 @@ def zone_heatmap(spark: SparkSession, root: str, cell: int = 20) -> DataFrame:
 
 def mart_owner_pitch_totals(spark: SparkSession, root: str) -> DataFrame:
     """Mart pitches per account and game month, with the share of all mart rows."""
-    m = _mart(spark, root)
-    total = m.agg(F.count(F.lit(1))).scalar()
-    return m.groupBy("owner_id", "year", "month").agg(F.count(F.lit(1)).alias("pitches")).withColumn(
-        "share", ratio("pitches", total)
-    )
+    months = _mart(spark, root).groupBy("owner_id", "year", "month").agg(F.count(F.lit(1)).alias("pitches"))
+    # Taken from the months' counts, the total reads the same shuffled rows as they do.
+    return months.withColumn("share", ratio("pitches", months.agg(F.sum("pitches")).scalar()))
 
 
 # ---------------------------------------------------------------------------

@@ -99,3 +99,12 @@ def test_queries_over_a_first_build_look_up_stored_dimensions(spark, small):
     b = lazy_build(spark, small)
     for dim in (b.dim_pitcher, b.dim_batter, b.dim_game_day, b.dim_owner):
         assert {"_scratch" in f for f in dim.inputFiles()} == {True}
+
+
+def test_share_of_all_pitches_is_taken_from_the_months(spark, small):
+    from pitchmart.plans.analytics import mart_owner_pitch_totals
+
+    totals = mart_owner_pitch_totals(spark, small)
+    # The months are counted alike for the rows and for their total, so the shuffles are shared.
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [owner_id") == 2
+    assert abs(sum(r.share for r in totals.collect()) - 1) < 1e-9
