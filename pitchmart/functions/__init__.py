@@ -18,6 +18,8 @@ from pitchmart.functions.columns import (
     to_int,
     utc,
     utc_day_label,
+    uuid_bytes,
+    uuid_text,
 )
 
 __all__ = [
@@ -38,4 +40,6 @@ __all__ = [
     "to_int",
     "utc",
     "utc_day_label",
+    "uuid_bytes",
+    "uuid_text",
 ]

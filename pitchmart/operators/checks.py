@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions import ratio
+from pitchmart.operators.incremental import repeated_apart
 
 
-def check_unique(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
+def check_unique(df: DataFrame, column: str, name: str | None = None, stored: bool = False) -> DataFrame:
     """Non-NULL values of ``column`` held by more than one row.
 
     The aggregation combines map-side, so only one row per distinct value
-    crosses the shuffle.
+    crosses the shuffle.  ``stored`` says that ``df`` is cheap to read again; then
+    values are counted by their hashes first, and only suspects are shuffled whole.
     """
+    values = df.where(F.col(column).isNotNull()).select(column)
+    if stored:
+        values = repeated_apart(values, column)[1]
     return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
+        values.groupBy(column)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where("occurrences > 1")
         .select(

@@ -21,6 +21,7 @@ def _team(top: str, bottom: str, name: str) -> str:
     return f"CASE s.topOrBottom WHEN 'top' THEN {top} WHEN 'bottom' THEN {bottom} ELSE '' END AS {name}"
 
 
+# Plate appearances meet their game first, so that the many pitches are shuffled once.
 RAW_PITCHING_EVENT_VIEW = f"""
 SELECT g.owner, s.pitcher, s.throw, g.firstAttackTeam AS first_attack_team, g.secondAttackTeam AS second_attack_team,
   {_team("g.secondAttackTeam", "g.firstAttackTeam", "team_for_pitcher")},
@@ -33,8 +34,7 @@ SELECT g.owner, s.pitcher, s.throw, g.firstAttackTeam AS first_attack_team, g.se
   {_whole("q.speed", "speed")}, {_whole("q.pitchXPosition", "pitch_x_position")},
   {_whole("q.pitchYPosition", "pitch_y_position")}, q.id, q.updatedAt AS updated_at
 FROM {{db}}.raw_sequences q
-JOIN {{db}}.raw_situations s ON q.situationId = s.id
-JOIN {{db}}.raw_games g ON s.gameId = g.id
+JOIN ({{db}}.raw_situations s JOIN {{db}}.raw_games g ON s.gameId = g.id) ON q.situationId = s.id
 """
 
 # An account that returns to an earlier e-mail has two history rows of one key; DISTINCT keeps its pitches single.

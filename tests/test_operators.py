@@ -190,3 +190,28 @@ def test_plate_appearances_meet_their_pitches_before_their_game(spark):
     assert rows(found, "situation_id", "owner") == [("s1", "o")]
     plan = found._jdf.queryExecution().analyzed().toString()
     assert plan.index("Join Inner") < plan.index("Join LeftSemi")
+
+
+def test_matched_rows_shuffle_only_keys_in_question(spark):
+    from pitchmart.operators.incremental import matched_rows
+
+    left = spark.createDataFrame([(f"k{i}", i) for i in range(500)] + [("k1", -1), (None, 0)], "id string, n int")
+    right = spark.createDataFrame([(f"k{i}",) for i in range(0, 500) if i % 50] + [("k1",), ("x",), (None,)], "ref string")
+    found = matched_rows(left, "id", right, "ref")
+    assert rows(found, "id", "n") == rows(left.join(right.select(F.col("ref").alias("id")), "id", "left_semi"), "id", "n")
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_repeated_values_of_a_stored_table(spark, stored):
+    df = spark.createDataFrame([("a",), ("b",), ("a",), (None,), (None,), ("c",)], "k string")
+    assert rows(check_unique(df, "k", "t.k", stored), "check_name", "value", "occurrences") == [("t.k", "a", 2)]
+
+
+def test_uuids_read_back_from_their_bytes(spark):
+    from pitchmart.functions import uuid_bytes, uuid_text
+
+    ids = ["842c9f6d-0033-4400-8fa0-50dec045a495", "842C9F6D-0033-4400-8FA0-50DEC045A495", "p1", "", "abc", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("b", uuid_bytes("id"))
+    same = {r.id: r.same for r in df.select("id", (uuid_text("b") == F.col("id")).alias("same")).collect()}
+    assert [i for i, s in same.items() if s] == ids[:1]
+    assert df.where(F.col("id") == ids[0]).select(F.length("b")).first()[0] == 16
